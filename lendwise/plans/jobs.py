@@ -15,13 +15,21 @@ from pyspark.sql import functions as F
 
 from lendwise.functions.calendar import business_months_frame
 from lendwise.operators import access as access_ops
+from lendwise.operators import approx as approx_ops
 from lendwise.operators import credit as credit_ops
 from lendwise.operators import fraud as fraud_ops
-from lendwise.operators import warning as warning_ops
+from lendwise.operators import graph as graph_ops
+from lendwise.operators import prepare as prepare_ops
+from lendwise.operators import reports as report_ops
+from lendwise.operators import review as review_ops
+from lendwise.plans import sinks as sink_ops
+from lendwise.plans import store as store_ops
 from lendwise.plans.risk_run import RiskRunner
 from lendwise.plans.store import ReportStore
+from lendwise.schemas import CREDIT, ORDER_COLUMNS
 from lendwise.policy import AS_CODED, DOCUMENTED, Policy
 from lendwise.session import new_work_dir
+from lendwise.sources import delimited as delimited_src
 from lendwise.sources import feed as feed_src
 from lendwise.sources import orders as order_src
 from lendwise.sources.locations import load_shop_locations
@@ -206,3 +214,283 @@ def recent_orders(spark: SparkSession, tables_dir: str, as_of=RUN_DATE, n: int =
 def split_by_verdict(spark: SparkSession, tables_dir: str, as_of=RUN_DATE, faked: bool = False) -> DataFrame:
     """The clean (or faked) order verdicts of a fraud run."""
     return fraud_ops.split_by_verdict(fraud_model_run(spark, tables_dir, as_of), faked)
+
+
+def order_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar attributes of every typed order."""
+    return prepare_ops.order_calendar(typed_orders(spark, tables_dir))
+
+
+def order_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric delivery point of every typed order."""
+    return prepare_ops.order_coordinates(typed_orders(spark, tables_dir))
+
+
+def select_where(
+    spark: SparkSession,
+    tables_dir: str,
+    exprs=("order_id", "shop_id", "order_date", "cast(order_money * 100 as bigint) as cents"),
+    where: str | None = "order_money > 100 and city_id = '3'",
+) -> DataFrame:
+    """Project expressions from the typed orders with an optional SQL filter."""
+    return prepare_ops.select_where(typed_orders(spark, tables_dir), list(exprs) if exprs else None, where)
+
+
+def order_limit(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` largest orders by amount."""
+    return report_ops.order_limit(typed_orders(spark, tables_dir), k)
+
+
+def remap_order_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed orders with the remapped date ranges moved to their target months."""
+    return prepare_ops.remap_order_months(typed_orders(spark, tables_dir), table(spark, tables_dir, "month_remaps"))
+
+
+def distinct_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed orders without exact repeats."""
+    return prepare_ops.distinct_orders(typed_orders(spark, tables_dir))
+
+
+def duplicate_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids exported more than once, plain repeats vs amended orders."""
+    return prepare_ops.duplicate_order_ids(raw_orders(spark, tables_dir))
+
+
+def replay_remapped_fraud_run(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Fraud model over the order history with old months replayed as recent ones."""
+    remapped = prepare_ops.remap_order_months(typed_orders(spark, tables_dir), table(spark, tables_dir, "month_remaps"))
+    return fraud_ops.faked_info(remapped.drop("remap_id"), shop_locations(spark, tables_dir), as_of)
+
+
+# ---------------------------------------------------------------- model runs and storage
+
+
+def _count_rows(spark: SparkSession, rows, schema: str) -> DataFrame:
+    return spark.createDataFrame(rows, schema)
+
+
+def full_risk_run(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Run all four models for ``as_of`` and return the row count of each written report."""
+    counts = runner(spark, tables_dir, "full").run(as_of)
+    return _count_rows(spark, counts, "report string, as_of date, row_count bigint")
+
+
+def backfill_risk_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every requested (run date, model) once and return the reports written with their row counts.
+
+    The request table is a small control table; its distinct (as_of, model)
+    pairs are read to schedule the runs.
+    """
+    requests = [
+        (row.as_of, row.model)
+        for row in table(spark, tables_dir, "run_requests").select("as_of", "model").distinct().collect()
+    ]
+    out = runner(spark, tables_dir, "backfill").backfill(requests)
+    return _count_rows(spark, out, "as_of date, report string, row_count bigint")
+
+
+def write_dated_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full runs for 2015-09-20 and 2015-10-20, then 2015-10-20 again; list what the store holds."""
+    r = runner(spark, tables_dir, "dated")
+    for as_of in (dt.date(2015, 9, 20), RUN_DATE, RUN_DATE):
+        r.run(as_of)
+    rows = [(as_of, report, r.store.row_count(as_of, report)) for as_of, report in r.store.stored()]
+    return _count_rows(spark, rows, "as_of date, report string, row_count bigint")
+
+
+def read_saved_reports(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Run fraud and access for ``as_of``, then read the saved fraud rates back with their types."""
+    r = run_reports(spark, tables_dir, as_of, (1, 2), "saved")
+    r.store.read(as_of, "faked_info")
+    r.store.read(as_of, "access_info")
+    return r.store.read(as_of, "faked_rate")
+
+
+def write_delimited(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Write the credit report as tab-separated text (replace mode) and read it back typed."""
+    r = run_reports(spark, tables_dir, as_of, (1, 2, 3), "delimited")
+    target = r.store.root + "/export/credit"
+    store_ops.write_delimited(r.store.read(as_of, "credit"), target, mode="replace")
+    return store_ops.read_typed_delimited(spark, target, CREDIT)
+
+
+def write_orders_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the typed orders partitioned by month and read the table back."""
+    target = new_work_dir(spark, "orders_by_month")
+    sink_ops.write_orders_by_month(typed_orders(spark, tables_dir), target)
+    return sink_ops.read_orders_by_month(spark, target)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def _three_reports(spark: SparkSession, tables_dir: str, as_of, name: str) -> RiskRunner:
+    r = runner(spark, tables_dir, name)
+    r.run(as_of)
+    return r
+
+
+def shop_risk_profile(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """One line per scored shop with fraud rate, access, credit line and warning."""
+    r = _three_reports(spark, tables_dir, as_of, "profile")
+    s = r.store
+    return report_ops.shop_risk_profile(
+        s.read(as_of, "faked_rate"), s.read(as_of, "access_info"), s.read(as_of, "credit"), s.read(as_of, "loan_warning")
+    )
+
+
+def admitted_watchlist(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Admitted shops that are also warned, with their credit lines."""
+    s = _three_reports(spark, tables_dir, as_of, "watchlist").store
+    return report_ops.admitted_watchlist(s.read(as_of, "access_info"), s.read(as_of, "loan_warning"), s.read(as_of, "credit"))
+
+
+def access_failure_reasons(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Which access conditions each shop meets."""
+    return access_ops.access_failure_reasons(access_model_run(spark, tables_dir, as_of))
+
+
+def credit_portfolio_summary(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Credit lines rolled up by access and multiplier."""
+    return report_ops.credit_portfolio_summary(credit_model_run(spark, tables_dir, as_of))
+
+
+def top_credit_lines(spark: SparkSession, tables_dir: str, as_of=RUN_DATE, k: int = 20) -> DataFrame:
+    """The ``k`` largest credit lines."""
+    return report_ops.top_credit_lines(credit_model_run(spark, tables_dir, as_of), k)
+
+
+def credit_line_changes(spark: SparkSession, tables_dir: str, old_as_of=dt.date(2015, 9, 20), new_as_of=RUN_DATE) -> DataFrame:
+    """Credit changes per shop between two run dates."""
+    r = runner(spark, tables_dir, "changes")
+    r.run(old_as_of, (1, 2, 3))
+    r.run(new_as_of, (1, 2, 3))
+    return report_ops.credit_line_changes(r.store.read(old_as_of, "credit"), r.store.read(new_as_of, "credit"))
+
+
+def scored_orders(spark: SparkSession, tables_dir: str, as_of=RUN_DATE, extra=()) -> DataFrame:
+    """Scored orders with their five flags (not saved)."""
+    return fraud_ops.score_orders(typed_orders(spark, tables_dir), shop_locations(spark, tables_dir), as_of, DOCUMENTED, tuple(extra))
+
+
+def fraud_indicator_summary(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Per shop: orders flagged by each rule and faked orders."""
+    return report_ops.fraud_indicator_summary(scored_orders(spark, tables_dir, as_of))
+
+
+def mode_reconciliation(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Per shop: documented vs legacy verdict counts and how many differ."""
+    return report_ops.mode_reconciliation(scored_orders(spark, tables_dir, as_of))
+
+
+def city_month_fraud_rollup(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Faked and total turnover by city and month with subtotals."""
+    return report_ops.city_month_fraud_rollup(scored_orders(spark, tables_dir, as_of, ("city_id",)))
+
+
+def monthly_net_sales_wide(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Net sales of the twelve newest business months side by side."""
+    return report_ops.monthly_net_sales_wide(typed_orders(spark, tables_dir), verdicts(spark, tables_dir, as_of), as_of)
+
+
+def shop_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of each shop's usual name."""
+    return report_ops.shop_name_history(typed_orders(spark, tables_dir))
+
+
+def collusion_groups(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Shops linked through repeat buyers into possible fraud rings."""
+    return graph_ops.collusion_groups(scored_orders(spark, tables_dir, as_of))
+
+
+def sample_orders_for_review(spark: SparkSession, tables_dir: str, as_of=RUN_DATE, k: int = 20, seed: int = 7) -> DataFrame:
+    """A seeded random sample of up to ``k`` flagged orders per shop."""
+    faked = fraud_ops.split_by_verdict(verdicts(spark, tables_dir, as_of), True)
+    return review_ops.sample_orders_for_review(faked, k, seed)
+
+
+def latest_review_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest analyst verdict per reviewed order."""
+    return review_ops.latest_review_verdicts(table(spark, tables_dir, "order_reviews"))
+
+
+def fraud_rule_agreement(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Agreement of each fraud rule with the analysts' verdicts."""
+    return review_ops.fraud_rule_agreement(scored_orders(spark, tables_dir, as_of), latest_review_verdicts(spark, tables_dir))
+
+
+def fraud_threshold_sweep(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Flag counts and precision of the ratio rules under other thresholds."""
+    return review_ops.fraud_threshold_sweep(scored_orders(spark, tables_dir, as_of), latest_review_verdicts(spark, tables_dir))
+
+
+def learned_scores_and_holdout(spark: SparkSession, tables_dir: str, as_of=RUN_DATE):
+    """(scores, held-out labelled rows) of the learned fraud score."""
+    return review_ops.learned_fraud_scores(scored_orders(spark, tables_dir, as_of), latest_review_verdicts(spark, tables_dir))
+
+
+def learned_fraud_scores(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Fraud score in [0, 1] for every scored order, learned from analysts' verdicts."""
+    return learned_scores_and_holdout(spark, tables_dir, as_of)[0]
+
+
+def learned_review_priority(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Shops ranked by expected faked orders under the learned score."""
+    return review_ops.learned_review_priority(learned_fraud_scores(spark, tables_dir, as_of))
+
+
+def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct customers per shop and month."""
+    return approx_ops.approx_distinct_customers(typed_orders(spark, tables_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate amount quantiles per shop."""
+    return approx_ops.approx_amount_quantiles(typed_orders(spark, tables_dir))
+
+
+def approx_heavy_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with a large share of a shop's orders."""
+    return approx_ops.approx_heavy_customers(typed_orders(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- feed (batch)
+
+
+def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table(spark, tables_dir, "feed_lines")
+
+
+def read_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed lines with 13 fields, named as order columns and trimmed."""
+    return delimited_src.read_delimited(feed_lines(spark, tables_dir), ORDER_COLUMNS, "\t", keep=("source_file", "line_no"))
+
+
+def ingest_order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted feed lines typed as orders."""
+    return feed_src.ingest_order_feed(feed_lines(spark, tables_dir))
+
+
+def feed_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected feed lines with the first failing check."""
+    return feed_src.feed_line_rejects(feed_lines(spark, tables_dir))
+
+
+def feed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed feed file: lines, accepted, rejected, redelivered and arrival span."""
+    return feed_src.feed_file_audit(feed_lines(spark, tables_dir))
+
+
+def late_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed orders that landed more than a day after they were placed."""
+    return feed_src.late_feed_lines(feed_lines(spark, tables_dir))
+
+
+def upsert_feed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order history with accepted feed orders merged in by order_id, written and read back."""
+    merged = feed_src.upsert_feed_orders(
+        typed_orders(spark, tables_dir), feed_src.ingest_with_arrival(feed_lines(spark, tables_dir))
+    )
+    target = new_work_dir(spark, "merged_orders")
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

@@ -59,14 +59,18 @@ def write_delimited(df: DataFrame, path: str, mode: str = "replace", single_file
 
 
 def cast_text_columns(df: DataFrame, columns) -> DataFrame:
-    """Cast text columns to ``columns`` types; empty text becomes NULL."""
+    """Cast text columns to ``columns`` types; an empty field is NULL except in text columns.
+
+    Text columns keep an empty field as the empty string, since the exported
+    order fields (an empty customer id, for one) use it as a value.
+    """
     out = []
     for name, kind in columns:
         text = F.when(F.col(name) != "", F.col(name))
         if kind == "boolean":
             out.append(F.when(text == "true", True).when(text == "false", False).alias(name))
         elif kind == "string":
-            out.append(text.alias(name))
+            out.append(F.col(name).alias(name))
         else:
             out.append(text.cast(kind).alias(name))
     return df.select(*out)
