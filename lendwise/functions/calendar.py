@@ -67,24 +67,28 @@ class BusinessCalendar:
     def window(self, n: int) -> "BusinessCalendar":
         return BusinessCalendar(self.as_of, self.months[:n])
 
+    def month_starts(self) -> list[dt.date]:
+        return [m.month for m in self.months]
+
+    def contains(self, month: Column) -> Column:
+        """True when a DATE column's month (any day of it) is one of the window's months.
+
+        A literal IN-list that references the column once, so a filter pushed
+        down into a scan stays cheap and Parquet can use it.
+        """
+        return F.trunc(month, "month").isin(*self.month_starts())
+
     def lag_of(self, month: Column) -> Column:
         """Lag of a DATE column's month (any day of it), NULL outside the window.
 
-        Pure arithmetic on the business-month number, so the date expression
-        is referenced once however long the window is.
+        A lookup in a literal month-to-lag map, so the date expression is
+        referenced once however long the window is (it may be a parse of
+        text that would otherwise be repeated per reference).
         """
-        first = self.months[0].month
-        n = len(self.months)
-        if first.month == 2:
-            # Legacy window that starts at February: February is lag 0, then
-            # January and the earlier business months follow.
-            jan = month_index(first.year, 1)
-            lag = F.when(
-                (F.year(month) == first.year) & (F.month(month) == 2), F.lit(0)
-            ).otherwise(F.lit(jan + 1) - month_index_col(month))
-        else:
-            lag = F.lit(month_index(first.year, first.month)) - month_index_col(month)
-        return F.when((lag >= 0) & (lag < n), lag)
+        pairs = []
+        for m in self.months:
+            pairs += [F.lit(m.month), F.lit(m.lag)]
+        return F.try_element_at(F.create_map(*pairs), F.trunc(month, "month"))
 
     def days_of_lag(self, lag: Column) -> Column:
         expr = None

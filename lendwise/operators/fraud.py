@@ -36,15 +36,15 @@ FAKED_INFO_COLUMNS = names(FAKED_INFO)
 def in_window(orders: DataFrame, cal: BusinessCalendar) -> DataFrame:
     """Orders dated up to the run date whose month is a business month of ``cal``, with ``month_lag``.
 
-    The date bounds are plain range predicates, so on a table partitioned by
-    month they prune whole partitions.
+    The filter is two date bounds and a literal IN-list of month starts, each
+    referencing order_date once: pushed into a Parquet scan of typed orders
+    the bounds skip row groups by their statistics, and pushed into a text
+    read they add one field parse per row, not one per window month.
     """
-    lag = cal.lag_of(F.trunc(F.col("order_date"), "month"))
-    return (
-        orders.where((F.col("order_date") <= F.lit(cal.as_of)) & (F.col("order_date") >= F.lit(cal.first_day)))
-        .withColumn("month_lag", lag)
-        .where(F.col("month_lag").isNotNull())
-    )
+    day = F.col("order_date")
+    return orders.where(
+        (day <= F.lit(cal.as_of)) & (day >= F.lit(cal.first_day)) & cal.contains(day)
+    ).withColumn("month_lag", cal.lag_of(day))
 
 
 def recent_orders(orders: DataFrame, as_of: dt.date | str, n: int = 6, policy: Policy = DOCUMENTED) -> DataFrame:

@@ -12,7 +12,7 @@ Model numbers: 1 fraud, 2 access, 3 credit, 4 warning; 5 means all four.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +23,7 @@ from lendwise.operators.warning import loan_warning
 from lendwise.plans.store import ReportStore, write_delimited
 from lendwise.policy import DOCUMENTED, Policy
 from lendwise.schemas import FAKED_INFO, names
-from lendwise.sources.orders import order_rejects, read_orders
+from lendwise.sources.orders import accepted_orders, ingest_orders, rejected_orders
 
 MODEL_REPORTS = {
     1: ("faked_info", "faked_rate"),
@@ -52,8 +52,10 @@ class RiskRunner:
     """Runs models for run dates over one order export and one location table.
 
     ``raw_orders`` is the 13-column text export, ``locations`` the usable shop
-    coordinates; ``store`` keeps the reports.  Rejected order rows and shops
-    without a location are written next to the store under ``quarantine/``.
+    coordinates; ``store`` keeps the reports.  The export is typed once per
+    runner into ``<store>/ingest/orders`` (Parquet) and every model of every
+    run date reads that table.  Rejected order rows and shops without a
+    location are written next to the store under ``quarantine/``.
     """
 
     spark: SparkSession
@@ -61,9 +63,15 @@ class RiskRunner:
     locations: DataFrame
     store: ReportStore
     policy: Policy = DOCUMENTED
+    _ingested: DataFrame | None = field(default=None, init=False, repr=False)
+
+    def ingested(self) -> DataFrame:
+        if self._ingested is None:
+            self._ingested = ingest_orders(self.raw_orders, f"{self.store.root}/ingest/orders")
+        return self._ingested
 
     def orders(self) -> DataFrame:
-        return read_orders(self.raw_orders)
+        return accepted_orders(self.ingested())
 
     def _side_path(self, as_of, name: str) -> str:
         d = _date(as_of)
@@ -75,7 +83,7 @@ class RiskRunner:
         self.store.write(verdicts.select(*names(FAKED_INFO)), as_of, "faked_info")
         saved = self.store.read(as_of, "faked_info")
         self.store.write(faked_rate(saved, as_of, self.policy), as_of, "faked_rate")
-        write_delimited(order_rejects(self.raw_orders), self._side_path(as_of, "order_rejects"))
+        write_delimited(rejected_orders(self.ingested()), self._side_path(as_of, "order_rejects"))
         write_delimited(shops_missing_location(orders, self.locations, as_of, self.policy), self._side_path(as_of, "no_location"))
 
     def run_access(self, as_of) -> None:

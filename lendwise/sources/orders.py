@@ -64,6 +64,39 @@ def type_order_fields(df: DataFrame, keep: list[str] | tuple[str, ...] = ()) ->
     return typed.withColumn("reason", _first_failure([(name, checks[name]) for name in ORDER_CHECKS]))
 
 
+def ingest_orders(raw: DataFrame, path: str) -> DataFrame:
+    """Type the export in one pass and keep the result as a Parquet table at ``path``.
+
+    Every row keeps its typed fields and ``reason``; rejected rows also keep
+    their raw text (NULL on accepted rows, so it costs nearly nothing).  Rows
+    are sorted by order_date within each task, without a shuffle, so Parquet
+    row-group statistics let a run's date-window predicate skip most of the
+    table.  Later reads get pruned columns and small expressions instead of
+    re-running every parse rule.
+    """
+    bad = F.col("reason").isNotNull()
+    (
+        type_order_fields(raw)
+        .select(*ORDER_COLUMNS, "reason", *[F.when(bad, F.col(f"raw_{c}")).alias(f"raw_{c}") for c in ORDER_COLUMNS])
+        .sortWithinPartitions("order_date")
+        .write.mode("overwrite")
+        .parquet(path)
+    )
+    return raw.sparkSession.read.parquet(path)
+
+
+def accepted_orders(ingested: DataFrame) -> DataFrame:
+    """Typed orders of an ingested table (see :func:`ingest_orders`)."""
+    return ingested.where(F.col("reason").isNull()).select(*ORDER_COLUMNS)
+
+
+def rejected_orders(ingested: DataFrame) -> DataFrame:
+    """Quarantined rows of an ingested table: raw text and the first failing column."""
+    return ingested.where(F.col("reason").isNotNull()).select(
+        *[F.col(f"raw_{c}").alias(c) for c in ORDER_COLUMNS], "reason"
+    )
+
+
 def read_orders(raw: DataFrame) -> DataFrame:
     """Typed orders: one row per raw row that parses; repeated rows stay repeated."""
     return type_order_fields(raw).where(F.col("reason").isNull()).select(*ORDER_COLUMNS)
