@@ -20,6 +20,20 @@ def read_food_orders(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*ORDER_COLUMNS)
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when it arrives in fewer splits.
+
+    Typing runs several regular expressions and date parses per row, so it is
+    CPU-bound; an input of one large file or one Parquet row group would
+    otherwise be parsed by a single task.  A large input already has at least
+    as many splits as cores and passes through without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def _first_failure(checks: list[tuple[str, Column]]) -> Column:
     """Name of the first failing check, NULL when all pass."""
     expr = None
@@ -38,7 +52,7 @@ def type_order_fields(df: DataFrame, keep: list[str] | tuple[str, ...] = ()) ->
     ``raw_<name>`` for quarantine tables.
     """
     trimmed = {c: trim_blanks(F.col(c)) for c in ORDER_COLUMNS}
-    parsed = df.select(
+    parsed = spread_for_parsing(df).select(
         *keep,
         *[F.col(c).alias(f"raw_{c}") for c in ORDER_COLUMNS],
         *[trimmed[c].alias(c) for c in ORDER_COLUMNS],
