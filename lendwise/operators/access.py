@@ -100,3 +100,21 @@ def access_failure_reasons(access: DataFrame, policy: Policy = DOCUMENTED) -> Da
         failed.cast("int").alias("failed"),
         "is_access",
     )
+
+
+def sale_rates(verdicts: DataFrame, as_of, policy: Policy = DOCUMENTED) -> DataFrame:
+    """Per scored shop with clean six-month sales: avg(1), avg(3), avg(6) and the two sale rates.
+
+    ``sale_rate_in_three_months`` = avg(3) / avg(6) and
+    ``sale_rate_in_one_months`` = avg(1) / avg(6); shops whose avg(6) is 0
+    have no row.  One partial aggregation over the verdicts.
+    """
+    metrics = day_average_metrics(verdicts, as_of, policy).where(F.col("avg6") > 0)
+    return metrics.select(
+        "shop_id",
+        "avg1",
+        "avg3",
+        "avg6",
+        sale_rate(F.col("avg3"), F.col("avg6")).alias("sale_rate_in_three_months"),
+        sale_rate(F.col("avg1"), F.col("avg6")).alias("sale_rate_in_one_months"),
+    )

@@ -120,6 +120,65 @@ def verdicts(spark: SparkSession, tables_dir: str, as_of=RUN_DATE, policy: Polic
     return fraud_ops.faked_info(typed_orders(spark, tables_dir), shop_locations(spark, tables_dir), as_of, policy)
 
 
+def _indicator(spark: SparkSession, tables_dir: str, n: int, name: str, as_of) -> DataFrame:
+    scored = fraud_ops.score_orders(typed_orders(spark, tables_dir), shop_locations(spark, tables_dir), as_of)
+    return scored.select(
+        "order_id", "order_date", "shop_id", "custom_id", F.col(f"fqz{n}").alias(name), F.col(f"flag_{n}").alias("flagged")
+    )
+
+
+def fraud_yearly_ratio(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Per scored order: amount / the shop's mean amount over twelve business months (fqz1)."""
+    return _indicator(spark, tables_dir, 1, "yearly_ratio", as_of)
+
+
+def fraud_weekday_ratio(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Per scored order: amount / the shop's mean for the same quarter and weekday (fqz2)."""
+    return _indicator(spark, tables_dir, 2, "weekday_ratio", as_of)
+
+
+def fraud_repeat_buyer(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Per scored order: orders by the same customer at the shop that day (fqz3)."""
+    return _indicator(spark, tables_dir, 3, "same_day_orders", as_of)
+
+
+def fraud_distance(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Per scored order: great-circle km from the shop to the delivery point (fqz4)."""
+    return _indicator(spark, tables_dir, 4, "distance_km", as_of)
+
+
+def fraud_daily_ratio(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Per scored order: amount / the shop's mean that day (fqz5)."""
+    return _indicator(spark, tables_dir, 5, "daily_ratio", as_of)
+
+
+def read_faked_info(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Run the fraud model, then read its saved order verdicts back with their types."""
+    return run_reports(spark, tables_dir, as_of, (1,), "read_faked_info").store.read(as_of, "faked_info")
+
+
+def read_faked_rate(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Run the fraud model, then read its saved shop fraud rates back with their types."""
+    return run_reports(spark, tables_dir, as_of, (1,), "read_faked_rate").store.read(as_of, "faked_rate")
+
+
+def read_access_info(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Run fraud and access, then read the saved access decisions back with their types."""
+    return run_reports(spark, tables_dir, as_of, (1, 2), "read_access_info").store.read(as_of, "access_info")
+
+
+def sale_rate_three_months(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Per shop with clean six-month sales: avg(3) / avg(6) of daily clean sales."""
+    rates = access_ops.sale_rates(verdicts(spark, tables_dir, as_of), as_of)
+    return rates.select("shop_id", "avg3", "avg6", "sale_rate_in_three_months")
+
+
+def sale_rate_one_month(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Per shop with clean six-month sales: avg(1) / avg(6) of daily clean sales."""
+    rates = access_ops.sale_rates(verdicts(spark, tables_dir, as_of), as_of)
+    return rates.select("shop_id", "avg1", "avg6", "sale_rate_in_one_months")
+
+
 # ---------------------------------------------------------------- access, credit, warning
 
 
