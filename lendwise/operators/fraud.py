@@ -201,30 +201,37 @@ def faked_rate(verdicts: DataFrame, as_of, policy: Policy = DOCUMENTED) -> DataF
 
     ``verdicts`` are the order verdicts (faked_info) of the run.  Only shops
     with turnover above 0 get a row; the name is the shop's most frequent one
-    over the same rows.
+    over the same rows (ties to the greatest name).
+
+    One scan and two partial aggregations: sums and a row count per
+    (shop, name), then per shop the sums and ``max(struct(count, name))``.
+    No join, and a hot shop is combined map-side at both levels.
     """
     cal = business_calendar(as_of, policy.rate_months, policy)
-    rows = in_window(verdicts, cal)
-    sums = rows.groupBy("shop_id").agg(
-        F.sum(F.when(F.col("is_faked"), F.col("order_money")).otherwise(F.lit(0).cast("decimal(18,2)"))).alias(
-            "last_six_months_faked_sales"
-        ),
-        F.sum("order_money").alias("last_six_months_total_sales"),
+    zero = F.lit(0).cast("decimal(18,2)")
+    per_name = (
+        in_window(verdicts, cal)
+        .groupBy("shop_id", "shop_name")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.when(F.col("is_faked"), F.col("order_money")).otherwise(zero)).alias("faked"),
+            F.sum("order_money").alias("total"),
+        )
+    )
+    per_shop = per_name.groupBy("shop_id").agg(
+        F.sum("faked").alias("last_six_months_faked_sales"),
+        F.sum("total").alias("last_six_months_total_sales"),
+        F.max(F.struct("n", "shop_name")).alias("best"),
     )
-    names_ = most_frequent_name(rows, ["shop_id"])
     rate = exact_ratio(
         money_cents(F.col("last_six_months_faked_sales")), money_cents(F.col("last_six_months_total_sales"))
     )
-    return (
-        sums.where(F.col("last_six_months_total_sales") > 0)
-        .join(names_, "shop_id", "left")
-        .select(
-            "shop_id",
-            "shop_name",
-            F.col("last_six_months_faked_sales").cast("decimal(28,2)").alias("last_six_months_faked_sales"),
-            F.col("last_six_months_total_sales").cast("decimal(28,2)").alias("last_six_months_total_sales"),
-            rate.alias("faked_rate"),
-        )
+    return per_shop.where(F.col("last_six_months_total_sales") > 0).select(
+        "shop_id",
+        F.col("best.shop_name").alias("shop_name"),
+        F.col("last_six_months_faked_sales").cast("decimal(28,2)").alias("last_six_months_faked_sales"),
+        F.col("last_six_months_total_sales").cast("decimal(28,2)").alias("last_six_months_total_sales"),
+        rate.alias("faked_rate"),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType, TimestampNTZType, TimestampType
 
 from lendwise.schemas import REPORTS, names
-from lendwise.sources.delimited import read_delimited, read_delimited_files
+from lendwise.sources.delimited import read_delimited
 
 WRITE_MODES = {"replace": "overwrite", "error": "errorifexists"}
 
@@ -70,15 +70,25 @@ def cast_text_columns(df: DataFrame, columns) -> DataFrame:
         if kind == "boolean":
             out.append(F.when(text == "true", True).when(text == "false", False).alias(name))
         elif kind == "string":
-            out.append(F.col(name).alias(name))
+            out.append(F.coalesce(F.col(name), F.lit("")).alias(name))
         else:
             out.append(text.cast(kind).alias(name))
     return df.select(*out)
 
 
 def read_typed_delimited(spark: SparkSession, path: str, columns, sep: str = "\t") -> DataFrame:
-    """Read delimited text written by :func:`write_delimited` back with its column types."""
-    return cast_text_columns(read_delimited_files(spark, path, names(columns), sep), columns)
+    """Read delimited text written by :func:`write_delimited` back with its column types.
+
+    Such files hold exactly one unquoted field per column on every line, so
+    Spark's CSV source splits them natively in the scan (quoting and escaping
+    switched off); that is several times cheaper than splitting each line
+    with string expressions, and column pruning reaches the parser.
+    """
+    schema = ", ".join(f"`{name}` string" for name in names(columns))
+    text = spark.read.csv(
+        path, schema=schema, sep=sep, header=False, quote="\u0000", escape="\u0000", nullValue="\u0000"
+    )
+    return cast_text_columns(text, columns)
 
 
 def _fs(spark: SparkSession, path: str):
