@@ -26,8 +26,11 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     Typing runs several regular expressions and date parses per row, so it is
     CPU-bound; an input of one large file or one Parquet row group would
     otherwise be parsed by a single task.  A large input already has at least
-    as many splits as cores and passes through without a shuffle.
+    as many splits as cores and passes through without a shuffle, and so does
+    a streaming frame (its micro-batches are spread by the source).
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
