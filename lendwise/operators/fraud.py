@@ -172,6 +172,21 @@ def faked_info(orders: DataFrame, locations: DataFrame, as_of, policy: Policy =
     return score_orders(orders, locations, as_of, policy).select(*FAKED_INFO_COLUMNS)
 
 
+def repeat_buyer_edges(orders: DataFrame, locations: DataFrame, as_of, policy: Policy = DOCUMENTED) -> DataFrame:
+    """Distinct (shop_id, custom_id) pairs flagged by the repeat-buyer rule (fqz3) for ``as_of``.
+
+    The same scored rows as :func:`score_orders` (window, located shops) and
+    the same count per (shop, day, customer), without the other four
+    indicators: one partial aggregation, then a distinct.  Empty customer ids
+    link nothing and are left out.
+    """
+    cal = business_calendar(as_of, policy.scoring_months, policy)
+    rows = in_window(orders, cal).join(locations.select("shop_id"), "shop_id", "left_semi")
+    counts = rows.groupBy("shop_id", "order_date", "custom_id").agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("custom_id").isNotNull() & (F.col("custom_id") != "")
+    return counts.where((F.col("n") > policy.repeat_buyer_limit) & known).select("shop_id", "custom_id").distinct()
+
+
 def shops_missing_location(orders: DataFrame, locations: DataFrame, as_of, policy: Policy = DOCUMENTED) -> DataFrame:
     """Shops with orders in the scoring window but no usable location, with their order counts."""
     cal = business_calendar(as_of, policy.scoring_months, policy)

@@ -24,7 +24,11 @@ def connected_shop_groups(edges: DataFrame) -> DataFrame:
     component diameter, so no cap is needed.
     """
     shared_dir(edges.sparkSession)
-    e = edges.select("shop_id", "custom_id").distinct().checkpoint()
+    return _propagate(edges.select("shop_id", "custom_id").distinct().checkpoint())
+
+
+def _propagate(e: DataFrame) -> DataFrame:
+    """Minimum-label propagation over distinct, already materialized edges."""
     labels = e.select("shop_id").distinct().withColumn("label", F.col("shop_id"))
     while True:
         cust = e.join(labels, "shop_id").groupBy("custom_id").agg(F.min("label").alias("clabel"))
@@ -44,13 +48,18 @@ def connected_shop_groups(edges: DataFrame) -> DataFrame:
             return labels.withColumnRenamed("label", "group_id")
 
 
-def collusion_groups(scored: DataFrame) -> DataFrame:
-    """Shops in components with at least two shops, linked by customers flagged by the repeat-buyer rule."""
-    edges = scored.where(F.col("flag_3") & F.col("custom_id").isNotNull() & (F.col("custom_id") != "")).select(
-        "shop_id", "custom_id"
-    )
-    groups = connected_shop_groups(edges)
-    members = edges.distinct().join(groups, "shop_id")
+def collusion_groups(edges: DataFrame) -> DataFrame:
+    """Shops in components with at least two shops, linked by shared flagged customers.
+
+    ``edges`` are (shop_id, custom_id) pairs, e.g. the repeat-buyer pairs of
+    :func:`lendwise.operators.fraud.repeat_buyer_edges`.  The distinct edges
+    are materialized once in the checkpoint folder and reused by every round
+    and by the size count.
+    """
+    shared_dir(edges.sparkSession)
+    e = edges.select("shop_id", "custom_id").distinct().checkpoint()
+    groups = _propagate(e)
+    members = e.join(groups, "shop_id")
     sizes = members.groupBy("group_id").agg(
         F.countDistinct("shop_id").alias("shops"), F.countDistinct("custom_id").alias("customers")
     )

@@ -459,7 +459,8 @@ def shop_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collusion_groups(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
     """Shops linked through repeat buyers into possible fraud rings."""
-    return graph_ops.collusion_groups(scored_orders(spark, tables_dir, as_of))
+    edges = fraud_ops.repeat_buyer_edges(typed_orders(spark, tables_dir), shop_locations(spark, tables_dir), as_of)
+    return graph_ops.collusion_groups(edges)
 
 
 def sample_orders_for_review(spark: SparkSession, tables_dir: str, as_of=RUN_DATE, k: int = 20, seed: int = 7) -> DataFrame:
