@@ -1,4 +1,4 @@
-"""Hand-built raw order rows for tests."""
+"""Hand-built raw order rows for tests; every value is made up."""
 
 from __future__ import annotations
 

@@ -17,6 +17,7 @@ AS_OF = dt.date(2015, 10, 20)
 
 
 def test_report_round_trip_keeps_types_and_empty_text(spark, tmp_path):
+    # Made-up verdict rows: an empty customer id, a non-ASCII shop name, NULL ratios.
     rows = [
         ("o1", dt.date(2015, 10, 1), "s1", "Shop", "", dt.datetime(2015, 10, 1, 9, 5), decimal.Decimal("10.50"),
          1.25, None, 3, 0.05, 2.0, True),
@@ -56,7 +57,7 @@ def test_resume_redoes_an_incomplete_report(spark, small_tables, tmp_path):
     runner.run(AS_OF, (1,))
     store = runner.store
     assert store.is_complete(AS_OF, "faked_info") and store.is_complete(AS_OF, "faked_rate")
-    # A write that stopped part way: files but no _SUCCESS marker.
+    # A made-up write that stopped part way: a file but no _SUCCESS marker.
     partial = Path(store.path(AS_OF, "access_info"))
     partial.mkdir(parents=True)
     (partial / "part-00000").write_text("half a line")
