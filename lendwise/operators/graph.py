@@ -1,51 +1,29 @@
-"""Collusion rings: shops linked through customers who repeatedly order from them the same day.
-
-Connected components of the shop-customer graph are found by iterative
-minimum-label propagation: every node repeatedly takes the smallest shop id
-among itself and its neighbours until no label changes.  Each round is two
-joins and two partial aggregations over the edge table; the lineage is cut
-every round with a checkpoint in the shared checkpoint folder, so a lost
-executor only recomputes the latest rounds.
-"""
+"""Collusion rings: shops linked through customers who repeatedly order from them the same day."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendwise.operators.components import connected_components
 from lendwise.session import shared_dir
 
 
-
 def connected_shop_groups(edges: DataFrame) -> DataFrame:
     """(shop_id, group_id) for every shop of ``edges`` (shop_id, custom_id); group_id = smallest shop id.
 
-    Rounds continue until no label changes; the number of rounds is the
-    component diameter, so no cap is needed.
+    Each shop is linked to the smallest shop of each of its customers, so a customer of many shops
+    adds one link for each, not one for each pair.
     """
-    shared_dir(edges.sparkSession)
-    return _propagate(edges.select("shop_id", "custom_id").distinct().checkpoint())
-
-
-def _propagate(e: DataFrame) -> DataFrame:
-    """Minimum-label propagation over distinct, already materialized edges."""
-    labels = e.select("shop_id").distinct().withColumn("label", F.col("shop_id"))
-    while True:
-        cust = e.join(labels, "shop_id").groupBy("custom_id").agg(F.min("label").alias("clabel"))
-        pulled = e.join(cust, "custom_id").groupBy("shop_id").agg(F.min("clabel").alias("pulled"))
-        new = (
-            labels.join(pulled, "shop_id", "left")
-            .select(
-                "shop_id",
-                F.least(F.col("label"), F.coalesce("pulled", "label")).alias("label"),
-                F.col("label").alias("old"),
-            )
-            .checkpoint()
-        )
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("shop_id", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "group_id")
+    first = edges.groupBy("custom_id").agg(F.min("shop_id").alias("first_shop"))
+    links = edges.join(first, "custom_id").select("shop_id", "first_shop")
+    grouped = connected_components(links, "shop_id", "first_shop").withColumnRenamed("node", "shop_id")
+    return (
+        edges.select("shop_id")
+        .distinct()
+        .join(grouped, "shop_id", "left")
+        .select("shop_id", F.coalesce("component", "shop_id").alias("group_id"))
+    )
 
 
 def collusion_groups(edges: DataFrame) -> DataFrame:
@@ -58,7 +36,7 @@ def collusion_groups(edges: DataFrame) -> DataFrame:
     """
     shared_dir(edges.sparkSession)
     e = edges.select("shop_id", "custom_id").distinct().checkpoint()
-    groups = _propagate(e)
+    groups = connected_shop_groups(e)
     members = e.join(groups, "shop_id")
     sizes = members.groupBy("group_id").agg(
         F.countDistinct("shop_id").alias("shops"), F.countDistinct("custom_id").alias("customers")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from lendwise.operators.components import connected_components
 from lendwise.operators.graph import collusion_groups, connected_shop_groups
 
 # A chain s1-c1-s2-c2-s3-c3-s4 (diameter needing several rounds), a pair, a lone shop
@@ -45,3 +46,15 @@ def test_collusion_groups_keep_multi_shop_components(spark):
         "s1": ("s1", 4, 3), "s2": ("s1", 4, 3), "s3": ("s1", 4, 3), "s4": ("s1", 4, 3),
         "t1": ("t1", 2, 2), "t2": ("t1", 2, 2),
     }
+
+
+def test_components_of_a_long_chain_and_a_hub(spark):
+    chain = [(i, i + 1) for i in range(100, 160)]
+    hub = [(7, i) for i in range(200, 260)]
+    links = spark.createDataFrame([*chain, *hub, (5, 5), (None, 3), (160, 100), (200, 7)], "a int, b int")
+    got = {r["node"]: r["component"] for r in connected_components(links).collect()}
+    assert got == {i: 100 for i in range(101, 161)} | {i: 7 for i in range(200, 260)}
+
+
+def test_no_links_no_components(spark):
+    assert connected_components(spark.createDataFrame([], "a int, b int")).count() == 0
