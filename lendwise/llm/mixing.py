@@ -112,10 +112,11 @@ def _sample(rows: DataFrame, rates: DataFrame, most: int, seed: int) -> DataFram
     # Sizes over a thousand are told apart by their leading ten bits, so a source has a bounded number of classes.
     bits = F.greatest(F.length(F.bin("size")) - 10, F.lit(0))
     step = F.pow(F.lit(2.0), bits).cast("long")
-    rows = rows.withColumn("class", F.col("size") - F.col("size") % step).withColumn(
-        "salt", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(SALTS))
-    )
-    cells = rows.groupBy("source", "class", "salt").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    size_class = (F.col("size") - F.col("size") % step).alias("class")
+    salt = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(SALTS)).alias("salt")
+    # A structure as key treats null sources as equal, and rows keep their place from the count to the join.
+    rows = rows.withColumn("cell", F.struct("source", size_class, salt))
+    cells = rows.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).select("cell.*", "n").checkpoint()
     upto = Window.unboundedPreceding, -1
     of_source = Window.partitionBy("source").orderBy("class").rowsBetween(*upto)
     of_class = Window.partitionBy("source", "class").orderBy("salt").rowsBetween(*upto)
@@ -124,15 +125,13 @@ def _sample(rows: DataFrame, rates: DataFrame, most: int, seed: int) -> DataFram
     within = cells.select("source", "class", "salt", F.coalesce(F.sum("n").over(of_class), F.lit(0)).alias("before"))
     rate = F.floor(F.least(F.greatest(F.coalesce("rate", F.lit(0)), F.lit(0)), F.lit(most)) * UNIT)
     cells = _join(_join(within, classes, ["source", "class"]), rates, ["source"]).select(
-        "source",
-        "class",
-        "salt",
+        F.struct("source", "class", "salt").alias("cell"),
         (F.col("before") + F.col("classes_before")).alias("before"),
         rate.cast("decimal(20,0)").alias("rate"),
         F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(UNIT)).cast("decimal(20,0)").alias("offset"),
     )
-    number = F.row_number().over(Window.partitionBy("source", "class", "salt").orderBy(F.xxhash64("doc_id"), "doc_id", "size"))
-    numbered = _join(rows.withColumn("number", number), cells, ["source", "class", "salt"])
+    number = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("doc_id"), "doc_id", "size"))
+    numbered = rows.withColumn("number", number).join(cells, "cell")
     end = (F.col("before") + F.col("number")).cast("decimal(17,0)")
 
     def crossed(k: Column) -> Column:

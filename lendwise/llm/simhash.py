@@ -141,6 +141,18 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     return marked.join(of_fp, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 3, distance: int = 3) -> DataFrame:
+    """The rows of ``docs`` of which one stays for each group of linked texts: that of the smallest id.
+
+    Among texts of one id the smallest hash decides, and of equal rows one stays.
+    """
+    key = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("content"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), F.col(text).alias("text")), shingle=shingle, distance=distance)
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept")).distinct()
+    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
+    return rows.join(kept, F.col("key") == F.col("kept"), "left_semi").dropDuplicates(["key"]).select("row.*")
+
+
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's fingerprint and the smallest document it is a near copy of."""
     return near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"))
