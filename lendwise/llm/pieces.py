@@ -17,8 +17,10 @@ from lendwise.llm.text_arrays import RollingHash
 #: The pattern whose matches :func:`piece_bounds` returns.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 20
+#: Characters whose new pieces are encoded together.
+BATCH_CHARS = 8 << 20
 #: Encoded pieces that a worker remembers between batches.
-REMEMBERED = 500_000
+REMEMBERED = 600_000
 
 _OTHER, _LETTER, _NUMBER, _SPACE, _END = range(5)
 _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -64,6 +66,16 @@ def ragged(values: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> np.nd
     return values[np.repeat(offsets[chosen] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
 
 
+def stretches(sizes, most: int) -> Iterable[tuple[int, int]]:
+    """Bounds of consecutive stretches of items that together have at most size ``most``, or are a single item."""
+    sums = np.concatenate([[0], np.cumsum(sizes)])
+    first = 0
+    while first < len(sizes):
+        last = max(first + 1, int(np.searchsorted(sums, sums[first] + most, "right")) - 1)
+        yield first, last
+        first = last
+
+
 class PieceEncoder:
     """Encodes texts piece by piece; ``encode`` turns distinct pieces into ids, each as little-endian bytes."""
 
@@ -73,29 +85,27 @@ class PieceEncoder:
 
     def __call__(self, texts: list[str]) -> Iterable[tuple[np.ndarray, np.ndarray]]:
         """(ids, offsets) for consecutive stretches of ``texts``."""
-        chunks, new = [], {}
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        first = 0
-        while first < len(texts):
-            last, size = first + 1, len(texts[first])
-            while last < len(texts) and size + len(texts[last]) <= CHUNK_CHARS:
-                size += len(texts[last])
-                last += 1
+        for first, last in stretches([len(t) for t in texts], BATCH_CHARS):
+            yield from self._batch(texts[first:last])
+
+    def _batch(self, texts: list[str]) -> Iterable[tuple[np.ndarray, np.ndarray]]:
+        known, chunks, new = self._known, [], {}
+        if len(known) > REMEMBERED:
+            known.clear()
+        for first, last in stretches([len(t) for t in texts], CHUNK_CHARS):
             joined = "\n".join(texts[first:last]) + "\n"
             points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
             ends = np.cumsum([len(t) + 1 for t in texts[first:last]]) - 1
             starts, stops = piece_bounds(points, ends)
             keys, where, which = np.unique(RollingHash(points)(starts, stops), return_index=True, return_inverse=True)
-            keys = keys.tolist()
-            for key, s, e in zip(keys, starts[where].tolist(), stops[where].tolist(), strict=True):
-                if key not in self._known and key not in new:
-                    new[key] = joined[s:e]
+            unknown = np.fromiter((k not in known for k in keys.tolist()), bool, len(keys))
+            where = where[unknown]
+            for key, s, e in zip(keys[unknown].tolist(), starts[where].tolist(), stops[where].tolist(), strict=True):
+                new[key] = joined[s:e]
             chunks.append((keys, which.astype(np.int32), np.searchsorted(starts, np.concatenate([[0], ends]))))
-            first = last
-        self._known.update(zip(new, self._encode(list(new.values())), strict=True))
+        known.update(zip(new, self._encode(list(new.values())), strict=True))
         for keys, which, offsets in chunks:
-            encoded = [self._known[k] for k in keys]
+            encoded = [known[k] for k in keys.tolist()]
             lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
             ids = ragged(np.frombuffer(b"".join(encoded), "<u4"), lengths, which)
             yield ids, np.concatenate([[0], np.cumsum(lengths[which])])[offsets]

@@ -9,19 +9,24 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Iterable, Iterator
 from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendwise.llm.huffman import HuffmanCode, code_lengths
-from lendwise.llm.pieces import PieceEncoder
+from lendwise.llm.pieces import PieceEncoder, stretches
 from lendwise.session import new_work_dir
 
 END_ID = 2
+#: Ids that are packed or unpacked at once.
+CHUNK_IDS = 1 << 19
+_SPACED_WORD = regex.compile(r" \p{L}+")
 
 
 @cache
@@ -32,9 +37,23 @@ def _encoder(tokenizer: bytes) -> PieceEncoder:
     model = Tokenizer.from_buffer(tokenizer)
     model.encode_special_tokens = True
 
-    def encode(pieces: list[str]) -> list[bytes]:
-        encoded = model.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+    def encode(pieces: list[str]) -> Iterable[bytes]:
+        # Words that begin with a space stay apart when they are joined, which saves most of the calls.
+        found: list[bytes] = [b""] * len(pieces)
+        words = [i for i, p in enumerate(pieces) if _SPACED_WORD.fullmatch(p)]
+        for k in range(0, len(words), 500):
+            some = words[k : k + 500]
+            encoded = model.encode("".join([pieces[i] for i in some]), add_special_tokens=False)
+            ends = np.flatnonzero(np.diff(encoded.word_ids, append=-1)) + 1
+            data, ends = np.array(encoded.ids, "<u4").tobytes(), (ends * 4).tolist()
+            for i, s, e in zip(some, [0, *ends[:-1]], ends, strict=True):
+                found[i] = data[s:e]
+        others = sorted(set(range(len(pieces))).difference(words))
+        for k in range(0, len(others), 5000):
+            some = others[k : k + 5000]
+            for i, encoded in zip(some, model.encode_batch_fast([pieces[i] for i in some], add_special_tokens=False), strict=True):
+                found[i] = np.array(encoded.ids, "<u4").tobytes()
+        return found
 
     return PieceEncoder(encode)
 
@@ -88,10 +107,13 @@ def _flat(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
 
 def _packed(ids: Column, lengths: bytes) -> Column:
     def of(column: pa.Array) -> pa.Array:
-        values, counts = _flat(column, "<u2")
-        words, words_of, blocks, blocks_of = _code(lengths).encode(values, counts)
-        fields = [pa.array(counts), _slices(words.astype("<u4"), words_of), _slices(blocks.astype("<u2"), blocks_of)]
-        return pa.StructArray.from_arrays(fields, ["n_ids", "bits", "checkpoints"])
+        parts = []
+        for first, last in stretches(pa.compute.binary_length(column).to_numpy(), 2 * CHUNK_IDS):
+            values, counts = _flat(column[first:last], "<u2")
+            words, words_of, blocks, blocks_of = _code(lengths).encode(values, counts)
+            fields = [pa.array(counts), _slices(words.astype("<u4"), words_of), _slices(blocks.astype("<u2"), blocks_of)]
+            parts.append(pa.StructArray.from_arrays(fields, ["n_ids", "bits", "checkpoints"]))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("n_ids", pa.int64()), ("bits", pa.binary()), ("checkpoints", pa.binary())]))
 
     return F.arrow_udf(of, "n_ids bigint, bits binary, checkpoints binary")(ids)
 
@@ -127,11 +149,12 @@ def read_code(spark: SparkSession, folder: str) -> bytes:
     return lengths.tobytes()
 
 
-def _decoded(code: bytes, counts: pa.Array, bits: pa.Array, checkpoints: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _decoded(code: bytes, counts: pa.Array, bits: pa.Array, checkpoints: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(ids, counts) of consecutive rows."""
     counts = counts.to_numpy(zero_copy_only=False)
-    words, words_of = _flat(bits, "<u4")
-    ids = _code(code).decode(words, words_of, _flat(checkpoints, "<u2")[0], counts)
-    return ids, counts
+    for first, last in stretches(counts, CHUNK_IDS):
+        words, words_of = _flat(bits[first:last], "<u4")
+        yield _code(code).decode(words, words_of, _flat(checkpoints[first:last], "<u2")[0], counts[first:last]), counts[first:last]
 
 
 def read_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,8 +162,9 @@ def read_ids(spark: SparkSession, folder: str) -> DataFrame:
     code = read_code(spark, folder)
 
     def of(counts: pa.Array, bits: pa.Array, checkpoints: pa.Array) -> pa.Array:
-        ids, counts = _decoded(code, counts, bits, checkpoints)
-        return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), pa.array(ids.astype(np.int32)))
+        ids = [x.astype(np.int32) for x, _ in _decoded(code, counts, bits, checkpoints)]
+        ends = np.concatenate([[0], np.cumsum(counts.to_numpy(zero_copy_only=False))])
+        return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
 
     stored = spark.read.parquet(f"{folder}/ids")
     return stored.select("doc_id", F.arrow_udf(of, "array<int>")("n_ids", "bits", "checkpoints").alias("ids"))
@@ -151,9 +175,11 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     code = read_code(spark, folder)
 
     def of(counts: pa.Array, bits: pa.Array, checkpoints: pa.Array) -> pa.Array:
-        ids, counts = _decoded(code, counts, bits, checkpoints)
-        data, ends = memoryview(ids.astype("<u4")), np.cumsum(counts).tolist()
-        return pa.array([zlib.crc32(data[s:e]) for s, e in zip([0, *ends], ends, strict=False)], pa.int64())
+        sums = []
+        for ids, n in _decoded(code, counts, bits, checkpoints):
+            data, ends = memoryview(ids.astype("<u4")), np.cumsum(n).tolist()
+            sums.extend(zlib.crc32(data[s:e]) for s, e in zip([0, *ends], ends, strict=False))
+        return pa.array(sums, pa.int64())
 
     stored = spark.read.parquet(f"{folder}/ids").withColumn("file", F.col("_metadata.file_path"))
     files = stored.groupBy("file").agg(F.min(F.struct("doc_id", "content")).alias("first"), F.sum("n_ids").alias("n"))
