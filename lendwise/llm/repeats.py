@@ -23,7 +23,7 @@ from lendwise.session import new_work_dir
 LENGTH = 400
 GRAM = 100
 #: Different surroundings of one anchor that are compared in one task; more are compared stretch by stretch.
-TOGETHER = 2000
+TOGETHER = 250
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -153,7 +153,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     compared = surroundings.join(grams, "gram").groupBy("one.key").agg(F.collect_list(F.struct("gram", "around", "kinds", "one.first", "one.last")).alias("a"))
     content = F.substring(F.col("text").cast("binary"), F.col("a.first") + 1, F.col("a.last") - F.col("a.first") + LENGTH)
     compared = docs.join(compared, "key").select("text", F.explode("a").alias("a")).select("a.gram", "a.around", "a.kinds", content.alias("content"))
-    compared = _saved(compared.repartition("gram", F.when(F.col("kinds") > TOGETHER, F.col("around"))), "compared")
+    compared = _saved(compared, "compared")
     few = compared.where(F.col("kinds") <= TOGETHER).select("gram", "around", "content").repartition("gram")
     parts = few.mapInArrow(_repeated_stretches, "gram long, around long, first int, last int")
     repeated = whole.unionByName(parts).unionByName(_one_by_one(compared.where(F.col("kinds") > TOGETHER)))

@@ -20,7 +20,7 @@ from lendwise.llm.text_arrays import RollingHash, terminated, utf8_chunks, word_
 #: Labelled rows that a model is fitted to at most, taken by a hash of their id.
 LABELLED = 4000
 #: Bytes of labelled texts gathered for it at most; rows beyond are left out of the fit.
-LABELLED_BYTES = 32_000_000
+LABELLED_BYTES = 16_000_000
 WINDOW, STRIDE = 32, 16
 GRAM = 5
 BUCKET_BITS = 20
@@ -113,43 +113,59 @@ def _text_scores(network: dict, inputs: np.ndarray, offsets: np.ndarray) -> np.n
     return np.maximum.reduceat(np.concatenate(scores).astype(np.float64), first)
 
 
-def fit(data: np.ndarray, offsets: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
-    """Fit counts and network to labelled texts.
+def fit(chunks: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray) -> ToxicityModel:
+    """Fit counts and network to labelled texts, given as (bytes, offsets) of consecutive ones.
 
     While the network learns, a text's own label is left out of the counts behind its inputs.  A toxic
-    text teaches by its most suspicious window, a clean one by its most suspicious and some others.
+    text teaches by its most suspicious window, a clean one by its three most suspicious.
     """
     toxic = toxic.astype(bool)
     if toxic.all() or not toxic.any():
         raise ValueError("both toxic and clean texts are needed to fit a model")
-    words = read_words(data, offsets)
-    text_of_word = np.repeat(np.arange(len(toxic)), np.diff(words.offsets))
-    text_of_gram = np.searchsorted(offsets, np.arange(len(words.gram)), "right").clip(1, len(toxic)) - 1
-    n = np.array([(~toxic).sum(), toxic.sum()])
-    tables, own = [], []
-    for buckets, text in ((words.word, text_of_word), (words.gram, text_of_gram)):
-        held = np.unique(text.astype(np.int64) << BUCKET_BITS | buckets)
-        size = 1 << BUCKET_BITS
-        clean, bad = (
-            np.bincount(held[toxic[held >> BUCKET_BITS] == kind] & (size - 1), minlength=size).astype(np.float32) for kind in (False, True)
-        )
-        tables.append(_log_odds(bad, clean, n[1], n[0]))
-        y = toxic[text]
-        own.append(_log_odds(bad[buckets] - y, clean[buckets] - ~y, np.maximum(n[1] - y, 1), np.maximum(n[0] - ~y, 1)))
-    inputs = word_inputs(words, *own)
-    at, real, first = windows(words.offsets)
-    inputs = np.concatenate([inputs, np.zeros((1, inputs.shape[1]), np.float32)])
-    suspicion = np.sort((np.maximum(inputs[:, 0], 0) + np.maximum(inputs[:, 1], 0))[at], axis=0)[-4:].sum(axis=0)
-    text = np.repeat(np.arange(len(toxic)), np.diff(np.append(first, at.shape[1])))
-    order = np.lexsort((-suspicion, text))
-    place = np.arange(len(order)) - first[text[order]]
-    chosen = order[(place == 0) | (~toxic[text[order]] & (place < 3))]
-    y = toxic[text[chosen]]
+    labels = np.split(toxic, np.cumsum([len(offsets) - 1 for _, offsets in chunks])[:-1])
+    size = 1 << BUCKET_BITS
+    # How many clean and toxic texts hold each bucket of words, and of byte runs.
+    held = np.zeros((2, 2, size), np.float32)
+    for chunk, y in zip(chunks, labels, strict=True):
+        for k, (buckets, text) in enumerate(_buckets(read_words(*chunk), chunk[1])):
+            pairs = np.unique(text << BUCKET_BITS | buckets)
+            for kind in (0, 1):
+                held[k, kind] += np.bincount(pairs[y[pairs >> BUCKET_BITS] == kind] & (size - 1), minlength=size)
+    clean, bad = float((~toxic).sum()), float(toxic.sum())
+
+    inputs, chosen, real_of, taught = [], [], [], []
+    for chunk, y in zip(chunks, labels, strict=True):
+        words, own = read_words(*chunk), []
+        for k, (buckets, text) in enumerate(_buckets(words, chunk[1])):
+            mine = y[text]
+            others = held[k, 1][buckets] - mine, held[k, 0][buckets] - ~mine
+            own.append(_log_odds(*others, np.maximum(bad - mine, 1), np.maximum(clean - ~mine, 1)))
+        x = word_inputs(words, *own)
+        inputs.append((x, words.offsets))
+        at, real, first = windows(words.offsets)
+        x = np.concatenate([x, np.zeros((1, x.shape[1]), np.float32)])
+        evidence = np.maximum(x[:, 0], 0) + np.maximum(x[:, 1], 0)
+        suspicion = np.sort(evidence[at], axis=0)[-4:].sum(axis=0)
+        text = np.repeat(np.arange(len(y)), np.diff(np.append(first, at.shape[1])))
+        order = np.lexsort((-suspicion, text))
+        place = np.arange(len(order)) - first[text[order]]
+        some = order[(place == 0) | (~y[text[order]] & (place < 3))]
+        chosen.append(x[at[:, some]])
+        real_of.append(real[:, some])
+        taught.append(y[text[some]])
+    y = np.concatenate(taught)
     weight = np.where(y, 0.5 / y.sum(), 0.5 / (~y).sum()) * len(y)
-    network = train(inputs[at[:, chosen]], real[:, chosen], y.astype(np.float32), weight.astype(np.float32))
-    scores = _text_scores(network, inputs[:-1], words.offsets)
+    network = train(np.concatenate(chosen, axis=1), np.concatenate(real_of, axis=1), y.astype(np.float32), weight.astype(np.float32))
+    scores = np.concatenate([_text_scores(network, *x) for x in inputs])
     network["bias"] = network["bias"] - np.float32(_best_cut(scores, toxic))
-    return ToxicityModel(*tables, network)
+    return ToxicityModel(_log_odds(held[0, 1], held[0, 0], bad, clean), _log_odds(held[1, 1], held[1, 0], bad, clean), network)
+
+
+def _buckets(words: Words, offsets: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
+    """The buckets of words and of byte runs, each with the texts they are in."""
+    n = len(offsets) - 1
+    of_gram = np.minimum(np.searchsorted(offsets, np.arange(len(words.gram)), "right") - 1, n - 1)
+    return (words.word, np.repeat(np.arange(n), np.diff(words.offsets))), (words.gram, of_gram)
 
 
 def _best_cut(scores: np.ndarray, toxic: np.ndarray) -> float:
@@ -170,8 +186,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     fair = LABELLED_BYTES // LABELLED * 8
     rows = rows.where(F.octet_length("text") <= fair).orderBy("order", "id", "text").limit(LABELLED).toArrow()
     rows = rows.slice(0, int(np.searchsorted(np.cumsum(pa.compute.binary_length(rows["text"]).to_numpy()), LABELLED_BYTES, "right")))
-    data, offsets = next(utf8_chunks(rows["text"].combine_chunks(), 2 * LABELLED_BYTES))
-    return fit(data, offsets, rows["label"].to_numpy())
+    return fit(list(utf8_chunks(rows["text"].combine_chunks())), rows["label"].to_numpy())
 
 
 def toxicity(text: Column, model) -> Column:
