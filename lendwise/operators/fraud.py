@@ -125,7 +125,8 @@ def score_orders(
     )
 
     lat, lng = point_numbers(F.col("lng_lat"))
-    cents = F.col("cents")
+    # Products of cents and row counts can exceed 64 bits.
+    cents = F.col("cents").cast("decimal(20,0)")
     hour = F.hour("place_order_time")
     fqz1 = exact_ratio(cents * F.col("shop_n"), F.col("shop_c"))
     fqz2 = exact_ratio(cents * F.col("qw_n"), F.col("qw_c"))

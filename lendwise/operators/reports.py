@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lendwise.functions.calendar import business_calendar
 from lendwise.operators.fraud import in_window, most_frequent_name
 from lendwise.policy import DOCUMENTED, Policy
+from lendwise.session import shared_dir
+
 
 def zero_money() -> Column:
     return F.lit(0).cast("decimal(28,2)")
@@ -18,9 +20,11 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
 
     The rows are range-partitioned by the sort, numbered inside each
     partition, and shifted by the row counts of the partitions before them
-    (one small row per partition, broadcast).
+    (one small row per partition, broadcast).  The partitioned rows are
+    written once, since sorting again could draw other partition bounds.
     """
-    sorted_ = df.orderBy(*order).withColumn("__part", F.spark_partition_id())
+    shared_dir(df.sparkSession)
+    sorted_ = df.orderBy(*order).withColumn("__part", F.spark_partition_id()).checkpoint()
     within = sorted_.withColumn("__pos", F.row_number().over(Window.partitionBy("__part").orderBy(*order)))
     sizes = sorted_.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(

@@ -109,13 +109,16 @@ def fraud_threshold_sweep(scored: DataFrame, latest: DataFrame, thresholds=SWEEP
 def sample_orders_for_review(faked: DataFrame, k: int = 20, seed: int = 7, salts: int = 32) -> DataFrame:
     """Per shop, ``min(k, n)`` of its flagged orders drawn uniformly without replacement.
 
-    Each row gets a seeded random key and the ``k`` smallest keys per shop win.
+    Each row gets a key hashed from the seed, its values and its number among equal rows, and the
+    ``k`` smallest keys per shop win: the same rows and seed give the same sample, however they are
+    partitioned.
     The selection runs in two rounds: top-``k`` within (shop, salt) groups,
     then within the shop among at most ``salts`` x ``k`` survivors, so a shop
     with a huge number of flagged orders is spread over ``salts`` tasks.
     """
     cols = faked.columns
-    keyed = faked.withColumn("__u", F.rand(seed)).withColumn("__salt", F.pmod(F.xxhash64("__u"), F.lit(salts)))
+    equal = Window.partitionBy(*cols).orderBy(F.lit(0))
+    keyed = faked.withColumn("__u", F.xxhash64(F.lit(seed), *cols, F.row_number().over(equal))).withColumn("__salt", F.pmod(F.xxhash64("__u"), F.lit(salts)))
     first = keyed.withColumn(
         "__r", F.row_number().over(Window.partitionBy("shop_id", "__salt").orderBy("__u"))
     ).where(F.col("__r") <= k)

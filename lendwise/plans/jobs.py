@@ -527,8 +527,10 @@ def read_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted feed lines typed as orders."""
-    return feed_src.ingest_order_feed(feed_lines(spark, tables_dir))
+    """Write accepted feed lines as typed orders and rejected ones with reasons; returns the orders read back."""
+    target = new_work_dir(spark, "feed_orders")
+    feed_src.write_order_feed(feed_lines(spark, tables_dir), target)
+    return spark.read.parquet(target).where("outcome = 'order'").select("source_file", "line_no", *ORDER_COLUMNS)
 
 
 def feed_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,12 +11,12 @@ from lendwise.schemas import ORDER_COLUMNS
 def write_orders_by_month(orders: DataFrame, path: str) -> None:
     """Write typed orders as Parquet partitioned by ``order_month``; a rerun replaces the table.
 
-    Rows are clustered by month before the write so each task writes few
-    partitions; date-bounded jobs then read only the months they need.
+    Rows are clustered by month before the write, and months that are too
+    large for one task are split, so each gets a few large files; date-bounded jobs then read only the months they need.
     """
     (
         orders.withColumn("order_month", F.trunc("order_date", "month"))
-        .repartition("order_month", F.spark_partition_id())
+        .hint("rebalance", "order_month")
         .write.mode("overwrite")
         .partitionBy("order_month")
         .parquet(path)

@@ -23,12 +23,12 @@ def _quoted(sep: str) -> str:
 def split_fields(line: Column, sep: str) -> Column:
     """Array of fields of ``line`` with trailing empty fields removed."""
     q = _quoted(sep)
-    return F.split(F.regexp_replace(line, "(" + q + ")+$", ""), q, -1)
+    return F.split(F.regexp_replace(line, "(" + q + ")+\\z", ""), q, -1)
 
 
 def field_count(line: Column, sep: str) -> Column:
     """Number of fields of ``line`` after dropping trailing empty ones (0 for an empty line)."""
-    stripped = F.regexp_replace(line, "(" + _quoted(sep) + ")+$", "")
+    stripped = F.regexp_replace(line, "(" + _quoted(sep) + ")+\\z", "")
     return F.when(stripped == "", F.lit(0)).otherwise(F.size(split_fields(line, sep)))
 
 

@@ -34,6 +34,15 @@ def _typed_feed(lines: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
+def write_order_feed(lines: DataFrame, path: str) -> None:
+    """Append every line to the table at ``path`` in one pass: orders under ``outcome=order``, the rest with reasons."""
+    typed = _typed_feed(lines).withColumn("outcome", F.when(F.col("reason").isNull(), "order").otherwise("reject"))
+    rejected = F.when(F.col("outcome") == "reject", F.col("line")).alias("line")
+    typed.select("source_file", "line_no", F.col("__arrived").alias("arrived_at"), *ORDER_COLUMNS, rejected, "reason", "outcome").write.mode(
+        "append"
+    ).partitionBy("outcome").parquet(path)
+
+
 def ingest_order_feed(lines: DataFrame) -> DataFrame:
     """Accepted feed lines typed as orders: source_file, line_no, then the order columns."""
     return _typed_feed(lines).where(F.col("reason").isNull()).select("source_file", "line_no", *ORDER_COLUMNS)
@@ -109,7 +118,10 @@ def dedupe_feed_orders(lines: DataFrame) -> DataFrame:
 def late_feed_lines(lines: DataFrame, hours: float = 24.0) -> DataFrame:
     """Accepted feed orders that landed more than ``hours`` after they were placed."""
     accepted = ingest_with_arrival(lines)
-    delay = (F.unix_micros(F.col("arrived_at").cast("timestamp")) - F.unix_micros(F.col("place_order_time").cast("timestamp"))) / 3.6e9
+    # The difference of zoneless times doesn't depend on the session's time zone or its clock changes.
+    passed = F.col("arrived_at") - F.col("place_order_time")
+    units = {"DAY": 24.0, "HOUR": 1.0, "MINUTE": 1 / 60, "SECOND": 1 / 3600}
+    delay = sum((F.extract(F.lit(unit), passed).cast("double") * hours_of for unit, hours_of in units.items()), F.lit(0.0))
     return (
         accepted.withColumn("delay_hours", delay)
         .where(F.col("delay_hours") > hours)

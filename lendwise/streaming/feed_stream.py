@@ -35,7 +35,7 @@ from lendwise.functions.parse import exact_ratio, money_cents
 from lendwise.schemas import ORDER_COLUMNS
 from lendwise.sources.feed import feed_verdicts, first_copies, ingest_with_arrival
 
-FEED_SCHEMA = "source_file string, line_no bigint, arrived_at timestamp, line string"
+FEED_SCHEMA = "source_file string, line_no bigint, arrived_at timestamp_ntz, line string"
 ON_TIME_HOURS = 48
 REPEAT_ALERT_AT = 3
 PEAK_HOURS = (10, 11, 12, 16, 17, 18, 19)
@@ -53,7 +53,7 @@ def spike_alerts(orders: DataFrame, peak: float = 2.45, offpeak: float = 2.55) -
     """
     rows = orders.withColumn("__cents", money_cents(F.col("order_money")))
     day = rows.groupBy("shop_id", "order_date").agg(F.count(F.lit(1)).alias("__n"), F.sum("__cents").alias("__c"))
-    ratio = exact_ratio(F.col("__cents") * F.col("__n"), F.col("__c"))
+    ratio = exact_ratio(F.col("__cents").cast("decimal(20,0)") * F.col("__n"), F.col("__c"))
     limit = F.when(F.hour("place_order_time").isin(*PEAK_HOURS), F.lit(peak)).otherwise(F.lit(offpeak))
     return (
         rows.join(day, ["shop_id", "order_date"])
