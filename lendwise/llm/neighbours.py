@@ -53,7 +53,10 @@ def _rotate(x: np.ndarray, signs: np.ndarray) -> np.ndarray:
 
 
 def axes(vectors: np.ndarray, last: np.ndarray, probes: int) -> np.ndarray:
-    """For each vector with its additional coordinate ``last``: its ``probes`` nearest signed axes, table by table."""
+    """For each vector with its additional coordinate ``last``: its ``probes`` nearest signed axes, table by table.
+
+    The very nearest axis of each table comes first.
+    """
     size = 1 << vectors.shape[1].bit_length()
     full = np.zeros((len(vectors), size))
     full[:, : vectors.shape[1]] = vectors
@@ -61,7 +64,8 @@ def axes(vectors: np.ndarray, last: np.ndarray, probes: int) -> np.ndarray:
     found = []
     for t, signs in enumerate(_signs(size)):
         turned = _rotate(full, signs)
-        near = np.argpartition(np.hstack([-turned, turned]), probes - 1, axis=1)[:, :probes]
+        # With one index given, the smallest value ends up in the first place.
+        near = np.argpartition(np.hstack([-turned, turned]), (0, probes - 1), axis=1)[:, :probes]
         found.append(near + 2 * size * t)
     return np.hstack(found).astype(np.int32)
 
@@ -132,20 +136,32 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vec_id
         F.min("vector").alias("vector"), F.bool_or("is_query").alias("is_query"), F.max("norm").alias("norm")
     ).checkpoint()
     longest, length = rows.agg(F.max("norm"), F.max(F.size("vector"))).first()
-    result = "query_id long, vec_id long, score double"
     if length is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.where(F.size("vector") == length)
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vec_id", "vector").toArrow()
     sample_ids, sample = sample["vec_id"].to_numpy(), _matrix(sample["vector"].combine_chunks())
 
-    filed = rows.select("vec_id", "vector", F.explode(_filed(F.col("vector"), longest)).alias("axis"))
+    filed = rows.select("vec_id", "vector", _filed(F.col("vector"), longest).alias("axes")).checkpoint()
+    filed = filed.select("vec_id", "vector", F.explode("axes").alias("axis"))
     looked_up = _looked_up(F.col("vec_id"), F.col("vector"), sample_ids, sample, k)
     queries = rows.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), looked_up.alias("q")).checkpoint()
     sampled = queries.select("query_id", F.explode(F.arrays_zip("q.vec_ids", "q.scores")).alias("n")).select(
         "query_id", F.col("n.vec_ids").alias("vec_id"), F.col("n.scores").alias("score")
-    )
-    queries = queries.select("query_id", "query", "q.least", F.explode("q.axes").alias("axis"))
+    ).where(F.col("score") > float("-inf"))
+    # The nearest axis of each table sets a mark that grows with the data, so the others return few vectors.
+    probed = queries.select("query_id", "query", "q.least", F.size("q.axes").alias("n"), F.posexplode("q.axes").alias("at", "axis"))
+    nearest_axis = F.col("at") % (F.col("n") / TABLES).cast("int") == 0
+    columns = ["query_id", "query", "least", "axis"]
+    best = _best(_compare(probed.where(nearest_axis).select(columns), filed, k).unionByName(sampled), k).checkpoint()
+    marks = best.groupBy("query_id").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).alias("mark"))
+    others = probed.where(~nearest_axis).join(marks, "query_id", "left")
+    others = others.withColumn("least", F.coalesce(F.greatest("least", "mark"), "least")).select(columns)
+    return _best(_compare(others, filed, k).unionByName(best.drop("rank")), k).select("query_id", "rank", "vec_id", "score")
+
+
+def _compare(queries: DataFrame, filed: DataFrame, k: int) -> DataFrame:
+    """(query_id, vec_id, score) of up to k vectors for each query and axis that reach the query's least score."""
     # One row for each signed axis of each table, however many vectors there are.
     parts = _parts(filed).join(_parts(queries).withColumnRenamed("parts", "query_parts"), "axis")
     filed = filed.join(F.broadcast(parts), "axis").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
@@ -153,20 +169,22 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vec_id
     queries = queries.join(F.broadcast(parts), "axis").withColumn("query_part", F.pmod(F.xxhash64("query_id"), "query_parts"))
     queries = queries.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     key = ["axis", "part", "query_part"]
-    found = (
+    return (
         queries.select(*key, "query_id", "query", "least")
         .groupBy(*key)
         .cogroup(filed.select(*key, "vec_id", "vector").groupBy(*key))
-        .applyInArrow(lambda q, v: _nearest(q, v, k), result)
+        .applyInArrow(lambda q, v: _nearest(q, v, k), "query_id long, vec_id long, score double")
     )
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """The k best vectors of each query with their ranks; a vector found several times counts once."""
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        found.unionByName(sampled.where(F.col("score") > float("-inf")))
-        .groupBy("query_id", "vec_id")
+        found.groupBy("query_id", "vec_id")
         .agg(F.max("score").alias("score"))
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
     )
 
 
