@@ -67,6 +67,11 @@ class BusinessCalendar:
     def window(self, n: int) -> "BusinessCalendar":
         return BusinessCalendar(self.as_of, self.months[:n])
 
+    def with_full_months(self) -> "BusinessCalendar":
+        """The same months, the run date's own counted with its full length."""
+        months = [BusinessMonth(m.lag, m.month, _cal.monthrange(m.month.year, m.month.month)[1]) for m in self.months]
+        return BusinessCalendar(self.as_of, tuple(months))
+
     def month_starts(self) -> list[dt.date]:
         return [m.month for m in self.months]
 

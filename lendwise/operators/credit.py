@@ -20,6 +20,12 @@ from lendwise.schemas import CREDIT, names
 GROWTH_STEPS = 5
 
 
+def credit_calendar(as_of, n: int, policy: Policy) -> BusinessCalendar:
+    """The business months of the credit model, with the day counts that ``policy`` asks for."""
+    cal = business_calendar(as_of, n, policy)
+    return cal.with_full_months() if policy.full_month_days else cal
+
+
 def monthly_sales(orders: DataFrame, as_of) -> DataFrame:
     """Gross turnover and order count per shop and calendar month, all history up to ``as_of``."""
     return (
@@ -88,19 +94,30 @@ def growth_terms(orders: DataFrame, verdicts: DataFrame, as_of, policy: Policy =
     """Per shop with orders in L(6): ``d<i>`` daily net sales, ``has<i>`` and ratios ``r<i>``.
 
     r_i = d(i-1) / d(i) for each lag i in 1..5 at which the shop traded; a
-    missing d(i-1) counts 0 and d(i) = 0 gives NULL.
+    missing d(i-1) counts 0 and d(i) = 0 gives NULL.  With ``policy.pooled_growth``
+    (legacy) d(i-1) is that of all shops together.
     """
-    cal = business_calendar(as_of, GROWTH_STEPS + 1, policy)
+    cal = credit_calendar(as_of, GROWTH_STEPS + 1, policy)
     terms = net_daily_terms(orders, verdicts, cal)
     d = {m.lag: daily_term(F.col(f"net{m.lag}"), m.days) for m in cal.months}
     has = {m.lag: F.col(f"has{m.lag}") for m in cal.months}
     cols = [d[i].alias(f"d{i}") for i in d] + [has[i].alias(f"has{i}") for i in has]
-    ratios = [
-        F.when(has[i] & (d[i] != 0), d[i - 1] / d[i]).alias(f"r{i}") for i in range(1, GROWTH_STEPS + 1)
-    ]
+    newer = pooled_sales(terms, cal) if policy.pooled_growth else {i: d[i - 1] for i in range(1, GROWTH_STEPS + 1)}
+    ratios = [F.when(has[i] & (d[i] != 0), newer[i] / d[i]).alias(f"r{i}") for i in newer]
     return terms.select("shop_id", *cols, *ratios)
 
 
+def pooled_sales(terms: DataFrame, cal: BusinessCalendar) -> dict[int, Column]:
+    """Legacy growth numerators: for each step i, the daily net sales of all shops at lag i - 1.
+
+    The newest step counts 0, and so does the one from January, whose successor was taken to be February.
+    """
+    steps = range(1, GROWTH_STEPS + 1)
+    totals = terms.agg(*[F.sum(f"net{i - 1}").alias(f"net{i - 1}") for i in steps]).first()
+    none = {i for i in steps if i == 1 or cal.months[i].month.month == 1}
+    return {i: F.lit(0.0 if i in none else float(totals[f"net{i - 1}"] or 0) / cal.days(i - 1)) for i in steps}
+
+
 def month_over_month(orders: DataFrame, verdicts: DataFrame, as_of, policy: Policy = DOCUMENTED) -> DataFrame:
     """Long form (shop_id, month_lag, ratio) for each lag 1..5 at which the shop traded."""
     g = growth_terms(orders, verdicts, as_of, policy)
@@ -126,7 +143,7 @@ def weighted_growth_expr(policy: Policy = DOCUMENTED) -> Column:
 
 def yearly_day_average_sales(orders: DataFrame, as_of, policy: Policy = DOCUMENTED) -> DataFrame:
     """(sum over L(12) of gross(m) / days(m)) / 12 per shop with orders in L(12)."""
-    cal = business_calendar(as_of, policy.scoring_months, policy)
+    cal = credit_calendar(as_of, policy.scoring_months, policy)
     sums = lag_sums(orders, cal, F.col("order_money"), "gross")
     total = None
     for m in cal.months:

@@ -8,20 +8,18 @@ Indicators (all over the shop's scored orders of the last twelve business months
 * fqz4 - great-circle km from shop to delivery point; flags below 0.1 or above 5.
 * fqz5 - amount / the shop's mean that day; flags from 2.45 in peak hours, 2.55 otherwise.
 
-Plan shape.  Every mean and count is a ``groupBy`` aggregate, so hot shops are
-combined map-side before any shuffle.  The aggregates are rolled up from the
-finest key (shop, day, customer) to (shop, day), (shop, quarter, weekday) and
-shop, joined together at that small grain, and attached to the orders with
-one join on the finest key.  No step gathers a whole shop's orders in one
-task, the orders are shuffled once, and AQE may still split any skewed join
-partition at run time.
+Plan shape.  The orders are read twice.  The first pass counts and sums them by
+(shop, day, customer), combined before the shuffle, and writes that small table.
+Day, quarter and shop totals all come from it; the last two are windows over a
+shop's days, at most a year of rows.  The second pass joins the orders with their
+totals on the finest key, so no task holds a whole shop's orders.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.functions.calendar import BusinessCalendar, business_calendar
@@ -29,6 +27,7 @@ from lendwise.functions.geo import great_circle_km
 from lendwise.functions.parse import exact_ratio, money_cents, point_numbers
 from lendwise.policy import DOCUMENTED, Policy
 from lendwise.schemas import FAKED_INFO, names
+from lendwise.session import written
 
 FAKED_INFO_COLUMNS = names(FAKED_INFO)
 
@@ -85,24 +84,18 @@ def score_orders(
         money_cents(F.col("order_money")).alias("cents"),
     )
 
-    per_key = rows.groupBy("shop_id", "order_date", "custom_id").agg(
-        F.count(F.lit(1)).alias("key_n"), F.sum("cents").alias("key_c")
+    per_key = written(
+        rows.groupBy("shop_id", "order_date", "custom_id").agg(F.count(F.lit(1)).alias("key_n"), F.sum("cents").alias("key_c")),
+        "order-counts",
     )
-    per_day = (
-        per_key.groupBy("shop_id", "order_date")
-        .agg(F.sum("key_n").alias("day_n"), F.sum("key_c").alias("day_c"))
-        .withColumn("quarter_start", F.trunc("order_date", "quarter"))
-        .withColumn("weekday", F.dayofweek("order_date"))
-    )
-    per_quarter_day = per_day.groupBy("shop_id", "quarter_start", "weekday").agg(
-        F.sum("day_n").alias("qw_n"), F.sum("day_c").alias("qw_c")
-    )
-    per_shop = (
-        per_day.groupBy("shop_id")
-        .agg(F.sum("day_n").alias("shop_n"), F.sum("day_c").alias("shop_c"))
-        .join(locations.select("shop_id", "shop_lng", "shop_lat"), "shop_id")
-    )
-    day_stats = per_day.join(per_quarter_day, ["shop_id", "quarter_start", "weekday"]).join(per_shop, "shop_id")
+    per_day = per_key.groupBy("shop_id", "order_date").agg(F.sum("key_n").alias("day_n"), F.sum("key_c").alias("day_c"))
+    per_day = per_day.withColumns({"quarter_start": F.trunc("order_date", "quarter"), "weekday": F.dayofweek("order_date")})
+    shop = Window.partitionBy("shop_id")
+    same_weekday = Window.partitionBy("shop_id", "quarter_start", "weekday")
+    day_stats = per_day.withColumns(
+        {"shop_n": F.sum("day_n").over(shop), "shop_c": F.sum("day_c").over(shop)}
+    ).withColumns({"qw_n": F.sum("day_n").over(same_weekday), "qw_c": F.sum("day_c").over(same_weekday)})
+    day_stats = day_stats.join(locations.select("shop_id", "shop_lng", "shop_lat"), "shop_id")
     key_stats = per_key.join(day_stats, ["shop_id", "order_date"]).select(
         F.col("shop_id").alias("k_shop"),
         F.col("order_date").alias("k_date"),

@@ -25,6 +25,7 @@ from lendwise.operators import review as review_ops
 from lendwise.plans import sinks as sink_ops
 from lendwise.plans import store as store_ops
 from lendwise.plans.risk_run import RiskRunner
+from lendwise.plans.shared_tables import input_version, written_once
 from lendwise.plans.store import ReportStore
 from lendwise.schemas import CREDIT, ORDER_COLUMNS
 from lendwise.policy import AS_CODED, DOCUMENTED, Policy
@@ -45,8 +46,19 @@ def raw_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_src.read_food_orders(spark, f"{tables_dir.rstrip('/')}/food_orders.parquet")
 
 
+def orders_version(spark: SparkSession, tables_dir: str) -> tuple:
+    return input_version(spark, f"{tables_dir.rstrip('/')}/food_orders.parquet")
+
+
+def typed_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order export with typed fields, parsed and written once for all jobs of the application."""
+    return written_once(
+        spark, "typed-orders", orders_version(spark, tables_dir), lambda: order_src.typed_export(raw_orders(spark, tables_dir))
+    )
+
+
 def typed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return order_src.read_orders(raw_orders(spark, tables_dir))
+    return order_src.accepted_orders(typed_export(spark, tables_dir))
 
 
 def shop_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +67,7 @@ def shop_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def runner(spark: SparkSession, tables_dir: str, name: str, policy: Policy = DOCUMENTED, root: str | None = None) -> RiskRunner:
     store = ReportStore(spark, root or new_work_dir(spark, name))
-    return RiskRunner(spark, raw_orders(spark, tables_dir), shop_locations(spark, tables_dir), store, policy)
+    return RiskRunner(spark, typed_export(spark, tables_dir), shop_locations(spark, tables_dir), store, policy)
 
 
 def run_reports(spark: SparkSession, tables_dir: str, as_of, models, name: str, policy: Policy = DOCUMENTED) -> RiskRunner:
@@ -74,7 +86,7 @@ def read_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order rows that do not parse, unchanged, with the first failing column."""
-    return order_src.order_rejects(raw_orders(spark, tables_dir))
+    return order_src.rejected_orders(typed_export(spark, tables_dir))
 
 
 def order_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,13 +128,12 @@ def canonical_shop_name(spark: SparkSession, tables_dir: str, as_of=RUN_DATE, n:
 
 
 def verdicts(spark: SparkSession, tables_dir: str, as_of=RUN_DATE, policy: Policy = DOCUMENTED) -> DataFrame:
-    """Order verdicts of the fraud model, computed in place (not saved)."""
-    return fraud_ops.faked_info(typed_orders(spark, tables_dir), shop_locations(spark, tables_dir), as_of, policy)
+    """Order verdicts of the fraud model, from the shared table of scored orders."""
+    return scored_orders(spark, tables_dir, as_of, policy).select(*fraud_ops.FAKED_INFO_COLUMNS)
 
 
 def _indicator(spark: SparkSession, tables_dir: str, n: int, name: str, as_of) -> DataFrame:
-    scored = fraud_ops.score_orders(typed_orders(spark, tables_dir), shop_locations(spark, tables_dir), as_of)
-    return scored.select(
+    return scored_orders(spark, tables_dir, as_of).select(
         "order_id", "order_date", "shop_id", "custom_id", F.col(f"fqz{n}").alias(name), F.col(f"flag_{n}").alias("flagged")
     )
 
@@ -192,6 +203,11 @@ def access_model_as_coded(spark: SparkSession, tables_dir: str, as_of=RUN_DATE)
     return access_model_run(spark, tables_dir, as_of, AS_CODED)
 
 
+def credit_model_as_coded(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Credit lines with the legacy growth formula, day counts, verdicts and calendar."""
+    return credit_model_run(spark, tables_dir, as_of, AS_CODED)
+
+
 def credit_model_run(spark: SparkSession, tables_dir: str, as_of=RUN_DATE, policy: Policy = DOCUMENTED) -> DataFrame:
     """Run fraud, access and credit for ``as_of``; return the saved credit report."""
     return run_reports(spark, tables_dir, as_of, (1, 2, 3), "credit", policy).store.read(as_of, "credit")
@@ -427,9 +443,17 @@ def credit_line_changes(spark: SparkSession, tables_dir: str, old_as_of=dt.date(
     return report_ops.credit_line_changes(r.store.read(old_as_of, "credit"), r.store.read(new_as_of, "credit"))
 
 
-def scored_orders(spark: SparkSession, tables_dir: str, as_of=RUN_DATE, extra=()) -> DataFrame:
-    """Scored orders with their five flags (not saved)."""
-    return fraud_ops.score_orders(typed_orders(spark, tables_dir), shop_locations(spark, tables_dir), as_of, DOCUMENTED, tuple(extra))
+def scored_orders(spark: SparkSession, tables_dir: str, as_of=RUN_DATE, policy: Policy = DOCUMENTED) -> DataFrame:
+    """Scored orders with their five flags and city, scored and written once for all jobs of the application."""
+    locations = input_version(spark, f"{tables_dir.rstrip('/')}/shop_locations.parquet")
+    return written_once(
+        spark,
+        "scored-orders",
+        (orders_version(spark, tables_dir), locations, str(as_of), policy),
+        lambda: fraud_ops.score_orders(
+            typed_orders(spark, tables_dir), shop_locations(spark, tables_dir), as_of, policy, ("city_id",)
+        ),
+    )
 
 
 def fraud_indicator_summary(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
@@ -444,7 +468,7 @@ def mode_reconciliation(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) ->
 
 def city_month_fraud_rollup(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
     """Faked and total turnover by city and month with subtotals."""
-    return report_ops.city_month_fraud_rollup(scored_orders(spark, tables_dir, as_of, ("city_id",)))
+    return report_ops.city_month_fraud_rollup(scored_orders(spark, tables_dir, as_of))
 
 
 def monthly_net_sales_wide(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:

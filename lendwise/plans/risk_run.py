@@ -12,7 +12,8 @@ Model numbers: 1 fraud, 2 access, 3 credit, 4 warning; 5 means all four.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,7 @@ from lendwise.operators.warning import loan_warning
 from lendwise.plans.store import ReportStore, write_delimited
 from lendwise.policy import DOCUMENTED, Policy
 from lendwise.schemas import FAKED_INFO, names
-from lendwise.sources.orders import accepted_orders, ingest_orders, rejected_orders
+from lendwise.sources.orders import accepted_orders, rejected_orders
 
 MODEL_REPORTS = {
     1: ("faked_info", "faked_rate"),
@@ -33,6 +34,8 @@ MODEL_REPORTS = {
 }
 MODEL_NEEDS = {1: (), 2: (1,), 3: (1, 2), 4: (1,)}
 ALL_MODELS = (1, 2, 3, 4)
+#: Run dates worked on at once; Spark shares its executors between their jobs.
+PARALLEL_DATES = 4
 
 
 def expand_models(model: int) -> tuple[int, ...]:
@@ -49,29 +52,21 @@ def _date(as_of) -> dt.date:
 
 @dataclass
 class RiskRunner:
-    """Runs models for run dates over one order export and one location table.
+    """Runs models for run dates over one order history and one location table.
 
-    ``raw_orders`` is the 13-column text export, ``locations`` the usable shop
-    coordinates; ``store`` keeps the reports.  The export is typed once per
-    runner into ``<store>/ingest/orders`` (Parquet) and every model of every
-    run date reads that table.  Rejected order rows and shops without a
-    location are written next to the store under ``quarantine/``.
+    ``typed`` is the table written from ``sources.orders.typed_export``, ``locations``
+    the usable shop coordinates; ``store`` keeps the reports.  Rejected order rows and
+    shops without a location are written next to the reports under ``quarantine/``.
     """
 
     spark: SparkSession
-    raw_orders: DataFrame
+    typed: DataFrame
     locations: DataFrame
     store: ReportStore
     policy: Policy = DOCUMENTED
-    _ingested: DataFrame | None = field(default=None, init=False, repr=False)
-
-    def ingested(self) -> DataFrame:
-        if self._ingested is None:
-            self._ingested = ingest_orders(self.raw_orders, f"{self.store.root}/ingest/orders")
-        return self._ingested
 
     def orders(self) -> DataFrame:
-        return accepted_orders(self.ingested())
+        return accepted_orders(self.typed)
 
     def _side_path(self, as_of, name: str) -> str:
         d = _date(as_of)
@@ -83,7 +78,7 @@ class RiskRunner:
         self.store.write(verdicts.select(*names(FAKED_INFO)), as_of, "faked_info")
         saved = self.store.read(as_of, "faked_info")
         self.store.write(faked_rate(saved, as_of, self.policy), as_of, "faked_rate")
-        write_delimited(rejected_orders(self.ingested()), self._side_path(as_of, "order_rejects"))
+        rejected_orders(self.typed).write.mode("overwrite").parquet(self._side_path(as_of, "order_rejects"))
         write_delimited(shops_missing_location(orders, self.locations, as_of, self.policy), self._side_path(as_of, "no_location"))
 
     def run_access(self, as_of) -> None:
@@ -126,26 +121,29 @@ class RiskRunner:
         return self.counts(as_of, ALL_MODELS)
 
     def backfill(self, requests: list[tuple[dt.date, int]]) -> list[tuple[dt.date, str, int]]:
-        """Run each distinct (as_of, model) once; missing upstream reports of a date are produced first."""
+        """Run each distinct (as_of, model) once; missing upstream reports of a date are produced first.
+
+        Run dates don't depend on each other, so a few of them run at the same time.
+        """
         wanted: dict[dt.date, set[int]] = {}
         for as_of, model in requests:
             wanted.setdefault(_date(as_of), set()).update(expand_models(int(model)))
-        out = []
-        for as_of in sorted(wanted):
-            done: set[int] = set()
-
-            def ensure(m: int, requested: bool) -> None:
-                if m in done:
-                    return
-                for need in MODEL_NEEDS[m]:
-                    if need in wanted[as_of] or not self.model_complete(as_of, need):
-                        ensure(need, need in wanted[as_of])
-                self.run_model(as_of, m)
-                done.add(m)
-
-            for m in sorted(wanted[as_of]):
-                ensure(m, True)
-            for m in sorted(done):
-                for r in MODEL_REPORTS[m]:
-                    out.append((as_of, r, self.store.row_count(as_of, r)))
-        return out
+        with ThreadPoolExecutor(PARALLEL_DATES) as pool:
+            written = pool.map(self._run_wanted, sorted(wanted), [wanted[d] for d in sorted(wanted)])
+            return [row for rows in written for row in rows]
+
+    def _run_wanted(self, as_of: dt.date, models: set[int]) -> list[tuple[dt.date, str, int]]:
+        done: set[int] = set()
+
+        def ensure(m: int) -> None:
+            if m in done:
+                return
+            for need in MODEL_NEEDS[m]:
+                if need in models or not self.model_complete(as_of, need):
+                    ensure(need)
+            self.run_model(as_of, m)
+            done.add(m)
+
+        for m in sorted(models):
+            ensure(m)
+        return [(as_of, r, self.store.row_count(as_of, r)) for m in sorted(done) for r in MODEL_REPORTS[m]]

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType, TimestampNTZType, TimestampType
 
 from lendwise.schemas import REPORTS, names
-from lendwise.sources.delimited import read_delimited
 
 WRITE_MODES = {"replace": "overwrite", "error": "errorifexists"}
 
@@ -91,19 +90,20 @@ def read_typed_delimited(spark: SparkSession, path: str, columns, sep: str = "\t
     return cast_text_columns(text, columns)
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as it knows it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
@@ -157,8 +157,3 @@ class ReportStore:
                     if self.is_complete(as_of, report):
                         out.append((as_of, report))
         return out
-
-
-def read_lines_as_report(spark: SparkSession, lines: DataFrame, columns) -> DataFrame:
-    """Type report lines already loaded as a ``value`` column."""
-    return cast_text_columns(read_delimited(lines, names(columns), line_col="value"), columns)

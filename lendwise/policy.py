@@ -3,8 +3,8 @@
 Operators take a ``Policy`` instead of hard-coding numbers, so a data team can
 run what-if variants (another cap, other peak hours) without touching code.
 ``DOCUMENTED`` follows the written business rules; ``AS_CODED`` reproduces the
-legacy application's flag combination, February calendar and warning omissions
-so that old reports can be reconciled.
+legacy application's flag combination, February calendar, growth formula and
+warning omissions so that old reports can be reconciled.
 """
 
 from __future__ import annotations
@@ -75,10 +75,18 @@ class Policy:
     ignore_yearly_flag: bool = False  # is_faked ignores the fqz1 flag
     february_run_month: bool = False  # runs from Feb 15 on start at February
     drop_unsold_warnings: bool = False  # no warning row without clean L(3) sales
+    pooled_growth: bool = False  # growth compares all shops' earlier sales with the shop's own
+    full_month_days: bool = False  # credit divides the unfinished run month by its full length
 
     def with_(self, **changes) -> "Policy":
         return replace(self, **changes)
 
 
 DOCUMENTED = Policy()
-AS_CODED = Policy(ignore_yearly_flag=True, february_run_month=True, drop_unsold_warnings=True)
+AS_CODED = Policy(
+    ignore_yearly_flag=True,
+    february_run_month=True,
+    drop_unsold_warnings=True,
+    pooled_growth=True,
+    full_month_days=True,
+)

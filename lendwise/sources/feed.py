@@ -108,13 +108,6 @@ def feed_file_audit(lines: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_feed_orders(lines: DataFrame) -> DataFrame:
-    """Accepted feed orders keeping only the earliest-landed copy of each line text."""
-    accepted = ingest_with_arrival(lines)
-    firsts = first_copies(feed_verdicts(lines))
-    return accepted.join(firsts, ["line", "arrived_at", "source_file", "line_no"], "left_semi")
-
-
 def late_feed_lines(lines: DataFrame, hours: float = 24.0) -> DataFrame:
     """Accepted feed orders that landed more than ``hours`` after they were placed."""
     accepted = ingest_with_arrival(lines)

@@ -20,23 +20,6 @@ def read_food_orders(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*ORDER_COLUMNS)
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's cores when it arrives in fewer splits.
-
-    Typing runs several regular expressions and date parses per row, so it is
-    CPU-bound; an input of one large file or one Parquet row group would
-    otherwise be parsed by a single task.  A large input already has at least
-    as many splits as cores and passes through without a shuffle, and so does
-    a streaming frame (its micro-batches are spread by the source).
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def _first_failure(checks: list[tuple[str, Column]]) -> Column:
     """Name of the first failing check, NULL when all pass."""
     expr = None
@@ -52,10 +35,11 @@ def type_order_fields(df: DataFrame, keep: list[str] | tuple[str, ...] = ()) ->
     Returns ``keep`` columns, the typed order columns, and ``reason``: the first
     failing column among order_date, order_money, place_order_time, lng_lat, or
     NULL for a row that parses.  The raw text of each field stays available as
-    ``raw_<name>`` for quarantine tables.
+    ``raw_<name>`` for quarantine tables.  Each input split is one task; callers with
+    a large file that Spark can't split repartition ``df`` first.
     """
     trimmed = {c: trim_blanks(F.col(c)) for c in ORDER_COLUMNS}
-    parsed = spread_for_parsing(df).select(
+    parsed = df.select(
         *keep,
         *[F.col(c).alias(f"raw_{c}") for c in ORDER_COLUMNS],
         *[trimmed[c].alias(c) for c in ORDER_COLUMNS],
@@ -81,34 +65,30 @@ def type_order_fields(df: DataFrame, keep: list[str] | tuple[str, ...] = ()) ->
     return typed.withColumn("reason", _first_failure([(name, checks[name]) for name in ORDER_CHECKS]))
 
 
-def ingest_orders(raw: DataFrame, path: str) -> DataFrame:
-    """Type the export in one pass and keep the result as a Parquet table at ``path``.
+def typed_export(raw: DataFrame) -> DataFrame:
+    """The whole export typed in one pass, to be written as a table that all later jobs read.
 
     Every row keeps its typed fields and ``reason``; rejected rows also keep
     their raw text (NULL on accepted rows, so it costs nearly nothing).  Rows
     are sorted by order_date within each task, without a shuffle, so Parquet
     row-group statistics let a run's date-window predicate skip most of the
-    table.  Later reads get pruned columns and small expressions instead of
-    re-running every parse rule.
+    table.
     """
     bad = F.col("reason").isNotNull()
-    (
+    return (
         type_order_fields(raw)
         .select(*ORDER_COLUMNS, "reason", *[F.when(bad, F.col(f"raw_{c}")).alias(f"raw_{c}") for c in ORDER_COLUMNS])
         .sortWithinPartitions("order_date")
-        .write.mode("overwrite")
-        .parquet(path)
     )
-    return raw.sparkSession.read.parquet(path)
 
 
 def accepted_orders(ingested: DataFrame) -> DataFrame:
-    """Typed orders of an ingested table (see :func:`ingest_orders`)."""
+    """Typed orders of a table written from :func:`typed_export`."""
     return ingested.where(F.col("reason").isNull()).select(*ORDER_COLUMNS)
 
 
 def rejected_orders(ingested: DataFrame) -> DataFrame:
-    """Quarantined rows of an ingested table: raw text and the first failing column."""
+    """Quarantined rows of such a table: raw text and the first failing column."""
     return ingested.where(F.col("reason").isNotNull()).select(
         *[F.col(f"raw_{c}").alias(c) for c in ORDER_COLUMNS], "reason"
     )
