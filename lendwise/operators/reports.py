@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.functions.calendar import business_calendar
+from lendwise.functions.parse import exact_ratio, money_cents
 from lendwise.operators.fraud import in_window, most_frequent_name
 from lendwise.policy import DOCUMENTED, Policy
 from lendwise.session import shared_dir
@@ -202,3 +203,37 @@ def shop_name_history(orders: DataFrame) -> DataFrame:
         F.first("shop_name").alias("shop_name"),
         F.count(F.lit(1)).alias("months"),
     ).select("shop_id", "valid_from", "valid_to", "shop_name", "months")
+
+
+def shop_month_fraud_trend(verdicts: DataFrame, as_of, policy: Policy = DOCUMENTED) -> DataFrame:
+    """Per shop and business month: the faked share of turnover, and its change from the business month before."""
+    cal = business_calendar(as_of, policy.scoring_months, policy)
+    zero = F.lit(0).cast("decimal(18,2)")
+    months = (
+        in_window(verdicts, cal)
+        .groupBy("shop_id", F.trunc("order_date", "month").alias("month"), F.col("month_lag").cast("int").alias("month_lag"))
+        .agg(
+            F.sum("order_money").cast("decimal(28,2)").alias("total_sales"),
+            F.sum(F.when(F.col("is_faked"), F.col("order_money")).otherwise(zero)).cast("decimal(28,2)").alias("faked_sales"),
+        )
+        .withColumn("faked_share", exact_ratio(money_cents(F.col("faked_sales")), money_cents(F.col("total_sales"))))
+    )
+    before = Window.partitionBy("shop_id").orderBy("month_lag").rangeBetween(1, 1)
+    return months.withColumn("share_change", F.col("faked_share") - F.max("faked_share").over(before))
+
+
+def standing(access: DataFrame, credit: DataFrame, warning: DataFrame, prefix: str) -> DataFrame:
+    """Access, credit line and warning of every shop that has an access or a warning report."""
+    return (
+        access.select("shop_id", F.col("is_access").alias(f"{prefix}_access"))
+        .join(warning.select("shop_id", F.col("is_warning").alias(f"{prefix}_warning")), "shop_id", "full")
+        .join(credit.select("shop_id", F.col("credit_line").alias(f"{prefix}_line")), "shop_id", "left")
+    )
+
+
+def standing_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two results of :func:`standing`, 'old' and 'new', side by side."""
+    same = F.col("old_access").eqNullSafe(F.col("new_access")) & F.col("old_warning").eqNullSafe(F.col("new_warning"))
+    return old.join(new, "shop_id", "full").select(
+        "shop_id", "old_access", "new_access", "old_line", "new_line", "old_warning", "new_warning", (~same).alias("decision_changed")
+    )

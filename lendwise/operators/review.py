@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.operators.reports import global_rank
+from lendwise.policy import DOCUMENTED, Policy
 
 RATIO_RULES = ("fqz1", "fqz2", "fqz5")
 SWEEP_THRESHOLDS = tuple(1.5 + 0.25 * i for i in range(11))
@@ -155,7 +156,7 @@ FEATURES = (
 )
 
 
-def _feature_frame(scored: DataFrame) -> DataFrame:
+def _feature_frame(scored: DataFrame, policy: Policy) -> DataFrame:
     def lg(c):
         return F.log1p(F.coalesce(F.col(c), F.lit(0.0)))
 
@@ -168,13 +169,13 @@ def _feature_frame(scored: DataFrame) -> DataFrame:
         F.col("fqz2").isNull().cast("double").alias("r2_null"),
         F.col("fqz5").isNull().cast("double").alias("r5_null"),
         F.log1p(F.col("order_money").cast("double")).alias("log_money"),
-        F.col("order_hour").isin(10, 11, 12, 16, 17, 18, 19).cast("double").alias("peak"),
-        (F.col("fqz4") < 0.1).cast("double").alias("near"),
-        (F.col("fqz4") > 5.0).cast("double").alias("far"),
+        F.col("order_hour").isin(*policy.peak_hours).cast("double").alias("peak"),
+        (F.col("fqz4") < policy.near_km).cast("double").alias("near"),
+        (F.col("fqz4") > policy.far_km).cast("double").alias("far"),
     ).withColumn("fqz4", F.log1p(F.col("fqz4")))
 
 
-def learned_fraud_scores(scored: DataFrame, latest: DataFrame, held_out_percent: int = 20, seed: int = 11):
+def learned_fraud_scores(scored: DataFrame, latest: DataFrame, held_out_percent: int = 20, policy: Policy = DOCUMENTED):
     """Train a logistic regression on analyst verdicts and score every scored row.
 
     Labels: latest verdict 'faked' = 1, 'genuine' = 0 ('unsure' left out).
@@ -187,7 +188,7 @@ def learned_fraud_scores(scored: DataFrame, latest: DataFrame, held_out_percent:
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    feats = _feature_frame(scored)
+    feats = _feature_frame(scored, policy)
     for c in FEATURES:
         feats = feats.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(0.0)))
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(feats)
@@ -214,6 +215,12 @@ def area_under_roc(df: DataFrame, score: str = "score", label: str = "label") ->
     return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC").evaluate(df)
 
 
+def held_out_quality(held_out: DataFrame) -> DataFrame:
+    """Area under the ROC curve of the learned score and of the rules' verdict, on orders kept out of training."""
+    areas = area_under_roc(held_out, "score"), area_under_roc(held_out, "rule_score")
+    return held_out.sparkSession.createDataFrame([areas], "learned_auc double, rules_auc double")
+
+
 def learned_review_priority(scores: DataFrame) -> DataFrame:
     """Shops ranked by their expected number of faked orders (sum of scores), ties by shop_id."""
     per_shop = scores.groupBy("shop_id").agg(

@@ -9,6 +9,7 @@ checkpoint folder and return what was written, read back.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,18 +17,20 @@ from pyspark.sql import functions as F
 from lendwise.functions.calendar import business_months_frame
 from lendwise.operators import access as access_ops
 from lendwise.operators import approx as approx_ops
+from lendwise.operators import backtest as backtest_ops
 from lendwise.operators import credit as credit_ops
 from lendwise.operators import fraud as fraud_ops
 from lendwise.operators import graph as graph_ops
 from lendwise.operators import prepare as prepare_ops
 from lendwise.operators import reports as report_ops
 from lendwise.operators import review as review_ops
+from lendwise.operators import shop_points as point_ops
 from lendwise.plans import sinks as sink_ops
 from lendwise.plans import store as store_ops
 from lendwise.plans.risk_run import RiskRunner
 from lendwise.plans.shared_tables import input_version, written_once
 from lendwise.plans.store import ReportStore
-from lendwise.schemas import CREDIT, ORDER_COLUMNS
+from lendwise.schemas import CREDIT, ORDER_COLUMNS, ddl
 from lendwise.policy import AS_CODED, DOCUMENTED, Policy
 from lendwise.session import new_work_dir
 from lendwise.sources import delimited as delimited_src
@@ -508,14 +511,17 @@ def fraud_threshold_sweep(spark: SparkSession, tables_dir: str, as_of=RUN_DATE)
     return review_ops.fraud_threshold_sweep(scored_orders(spark, tables_dir, as_of), latest_review_verdicts(spark, tables_dir))
 
 
-def learned_scores_and_holdout(spark: SparkSession, tables_dir: str, as_of=RUN_DATE):
-    """(scores, held-out labelled rows) of the learned fraud score."""
-    return review_ops.learned_fraud_scores(scored_orders(spark, tables_dir, as_of), latest_review_verdicts(spark, tables_dir))
-
-
 def learned_fraud_scores(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
-    """Fraud score in [0, 1] for every scored order, learned from analysts' verdicts."""
-    return learned_scores_and_holdout(spark, tables_dir, as_of)[0]
+    """Fraud score in [0, 1] for every scored order, learned from analysts' verdicts.
+
+    The scores are saved together with their quality on held-out orders (``quality`` beside ``scores``).
+    """
+    scores, held_out = review_ops.learned_fraud_scores(scored_orders(spark, tables_dir, as_of), latest_review_verdicts(spark, tables_dir))
+    folder = new_work_dir(spark, "learned-scores")
+    scores.write.parquet(f"{folder}/scores")
+    review_ops.held_out_quality(held_out.persist()).write.parquet(f"{folder}/quality")
+    held_out.unpersist()
+    return spark.read.parquet(f"{folder}/scores")
 
 
 def learned_review_priority(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
@@ -538,6 +544,63 @@ def approx_heavy_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_ops.approx_heavy_customers(typed_orders(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- what followed past runs
+
+
+def _requested_dates(spark: SparkSession, tables_dir: str, model: int) -> list[dt.date]:
+    """Run dates at which ``model`` was requested, alone or with all others (a small control table)."""
+    requests = table(spark, tables_dir, "run_requests").where(F.col("model").isin(model, 5) & F.col("as_of").isNotNull())
+    return sorted(row.as_of for row in requests.select("as_of").distinct().collect())
+
+
+def credit_line_backtest(spark: SparkSession, tables_dir: str, known_at=RUN_DATE) -> DataFrame:
+    """Credit lines of the requested run dates against the shops' later net sales."""
+    later = {d: backtest_ops.later_months(d, known_at) for d in _requested_dates(spark, tables_dir, 3)}
+    later = {d: months for d, months in later.items() if months}
+    r = runner(spark, tables_dir, "credit-backtest")
+    r.backfill([(d, 3) for d in later])
+    empty = spark.createDataFrame([], f"as_of date, {ddl(CREDIT)}, month date, days int")
+    lines = [backtest_ops.with_months(r.store.read(d, "credit"), d, months) for d, months in later.items()]
+    return backtest_ops.credit_line_backtest(reduce(DataFrame.unionByName, lines, empty), monthly_net_sales(spark, tables_dir, known_at))
+
+
+def warning_backtest(spark: SparkSession, tables_dir: str, known_at=RUN_DATE) -> DataFrame:
+    """Warnings of the requested run dates against the shops' clean sales in the next month."""
+    following = {d: backtest_ops.next_month(d, known_at) for d in _requested_dates(spark, tables_dir, 4)}
+    following = {d: month for d, month in following.items() if month}
+    r = runner(spark, tables_dir, "warning-backtest")
+    r.backfill([(d, 4) for d in following])
+    warnings = spark.createDataFrame([], "as_of date, shop_id string, is_warning boolean, avg6 double, month date, days int")
+    for d, month in following.items():
+        level = access_ops.day_average_metrics(r.store.read(d, "faked_info"), d).select("shop_id", "avg6")
+        report = r.store.read(d, "loan_warning").select("shop_id", "is_warning").join(level, "shop_id")
+        warnings = warnings.unionByName(backtest_ops.with_months(report, d, [month]))
+    return backtest_ops.warning_backtest(warnings, verdicts(spark, tables_dir, known_at))
+
+
+def shop_month_fraud_trend(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Faked share of turnover per shop and business month, and its change."""
+    return report_ops.shop_month_fraud_trend(verdicts(spark, tables_dir, as_of), as_of)
+
+
+def estimate_shop_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates proposed for every shop from its delivery points."""
+    return point_ops.estimate_shop_locations(order_coordinates(spark, tables_dir), shop_locations(spark, tables_dir))
+
+
+def nightly_risk_refresh(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Merge the landed feed into the history, run all models before and after, and compare each shop's standing."""
+    feed_src.write_order_feed(feed_lines(spark, tables_dir), new_work_dir(spark, "nightly-feed"))
+    merged = order_src.as_typed_export(upsert_feed_orders(spark, tables_dir))
+    before = runner(spark, tables_dir, "nightly-before")
+    after = RiskRunner(spark, merged, before.locations, ReportStore(spark, new_work_dir(spark, "nightly-after")))
+    standings = []
+    for name, r in (("old", before), ("new", after)):
+        r.run(as_of)
+        standings.append(report_ops.standing(*(r.store.read(as_of, s) for s in ("access_info", "credit", "loan_warning")), name))
+    return report_ops.standing_changes(*standings)
+
+
 # ---------------------------------------------------------------- feed (batch)
 
 

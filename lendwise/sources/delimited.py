@@ -54,4 +54,14 @@ def read_delimited(
 
 def read_delimited_files(spark: SparkSession, path: str, columns, sep: str = "\t") -> DataFrame:
     """Read text files under ``path`` with :func:`read_delimited`."""
-    return read_delimited(spark.read.text(path), columns, sep, line_col="value")
+    return read_delimited(spark.read.text(path).select("value"), columns, sep, line_col="value")
+
+
+def register_delimited_files(spark: SparkSession, name: str, pattern: str, columns, sep: str = "\t") -> DataFrame:
+    """Make the files that match ``pattern`` queryable as table ``name``, and return that table.
+
+    A table that exists under this name stays as it is, whatever the pattern.
+    """
+    if not spark.catalog.tableExists(name):
+        read_delimited_files(spark, pattern, columns, sep).createOrReplaceTempView(name)
+    return spark.table(name)

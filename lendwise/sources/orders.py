@@ -82,6 +82,12 @@ def typed_export(raw: DataFrame) -> DataFrame:
     )
 
 
+def as_typed_export(orders: DataFrame) -> DataFrame:
+    """Typed orders in the columns of :func:`typed_export`, none of them rejected."""
+    none = F.lit(None).cast("string")
+    return orders.select(*ORDER_COLUMNS, none.alias("reason"), *[none.alias(f"raw_{c}") for c in ORDER_COLUMNS])
+
+
 def accepted_orders(ingested: DataFrame) -> DataFrame:
     """Typed orders of a table written from :func:`typed_export`."""
     return ingested.where(F.col("reason").isNull()).select(*ORDER_COLUMNS)

@@ -32,13 +32,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendwise.functions.parse import exact_ratio, money_cents
+from lendwise.policy import DOCUMENTED, Policy
 from lendwise.schemas import ORDER_COLUMNS
 from lendwise.sources.feed import feed_verdicts, first_copies, ingest_with_arrival
 
 FEED_SCHEMA = "source_file string, line_no bigint, arrived_at timestamp_ntz, line string"
+ORDER_TYPES = {"order_date": "date", "order_money": "decimal(18,2)", "place_order_time": "timestamp_ntz"}
+STORED_SCHEMA = "source_file string, line_no bigint, arrived_at timestamp_ntz, line_key string, epoch int, " + ", ".join(
+    f"{c} {ORDER_TYPES.get(c, 'string')}" for c in ORDER_COLUMNS
+)
 ON_TIME_HOURS = 48
-REPEAT_ALERT_AT = 3
-PEAK_HOURS = (10, 11, 12, 16, 17, 18, 19)
 
 
 def line_key(line):
@@ -46,7 +49,7 @@ def line_key(line):
     return F.sha2(line, 256)
 
 
-def spike_alerts(orders: DataFrame, peak: float = 2.45, offpeak: float = 2.55) -> DataFrame:
+def spike_alerts(orders: DataFrame, policy: Policy = DOCUMENTED) -> DataFrame:
     """Orders far above their shop's mean of that day (same-day ratio rule).
 
     The day means are a partial aggregate joined back on (shop, day).
@@ -54,7 +57,7 @@ def spike_alerts(orders: DataFrame, peak: float = 2.45, offpeak: float = 2.55) -
     rows = orders.withColumn("__cents", money_cents(F.col("order_money")))
     day = rows.groupBy("shop_id", "order_date").agg(F.count(F.lit(1)).alias("__n"), F.sum("__cents").alias("__c"))
     ratio = exact_ratio(F.col("__cents").cast("decimal(20,0)") * F.col("__n"), F.col("__c"))
-    limit = F.when(F.hour("place_order_time").isin(*PEAK_HOURS), F.lit(peak)).otherwise(F.lit(offpeak))
+    limit = F.when(F.hour("place_order_time").isin(*policy.peak_hours), policy.peak_ratio_limit).otherwise(policy.offpeak_ratio_limit)
     return (
         rows.join(day, ["shop_id", "order_date"])
         .withColumn("ratio", ratio)
@@ -69,6 +72,7 @@ class FeedStream:
 
     spark: SparkSession
     root: str
+    policy: Policy = DOCUMENTED
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -92,15 +96,8 @@ class FeedStream:
         if q.exception() is not None:
             raise q.exception()
 
-    def _exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return bool(p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-    def _earlier(self, name: str, epoch: int) -> DataFrame | None:
-        if not self._exists(name):
-            return None
-        return self.spark.read.parquet(self.path(name)).where(F.col("epoch") < epoch)
+    def _orders(self) -> DataFrame:
+        return self.spark.read.schema(STORED_SCHEMA).parquet(self.path("orders"))
 
     def _write(self, df: DataFrame, name: str, epoch: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path(name)}/epoch={epoch}")
@@ -123,16 +120,19 @@ class FeedStream:
         )
 
         accepted = ingest_with_arrival(batch)
+        # Equal lines have equal order dates, so only the stored orders of these days matter to the batch.
+        days = [row.order_date for row in accepted.select("order_date").distinct().collect()]
         firsts = first_copies(accepted.select("line", "arrived_at", "source_file", "line_no"))
         new = accepted.join(firsts, ["line", "arrived_at", "source_file", "line_no"], "left_semi").withColumn(
             "line_key", line_key(F.col("line"))
         )
-        earlier = self._earlier("orders", epoch)
-        if earlier is not None:
+        if epoch > 0:
+            earlier = self._orders().where((F.col("epoch") < epoch) & F.col("order_date").isin(days))
             new = new.join(earlier.select("line_key"), "line_key", "left_anti")
-        new = new.drop("line")
-        self._write(new, "orders", epoch)
-        fresh = self.spark.read.parquet(f"{self.path('orders')}/epoch={epoch}")
+        new = new.drop("line").hint("rebalance", "order_date")
+        new.write.mode("overwrite").partitionBy("order_date").parquet(f"{self.path('orders')}/epoch={epoch}")
+        stored = self._orders().where((F.col("epoch") <= epoch) & F.col("order_date").isin(days))
+        fresh = stored.where(F.col("epoch") == epoch)
 
         due = F.timestamp_add("HOUR", F.lit(24 + ON_TIME_HOURS), F.col("order_date").cast("timestamp_ntz"))
         on_time = F.col("arrived_at") <= due
@@ -149,33 +149,26 @@ class FeedStream:
         )
 
         key = ["shop_id", "order_date", "custom_id"]
-        prior = (
-            earlier.join(fresh.select(*key).distinct(), key, "left_semi").groupBy(*key).agg(F.count(F.lit(1)).alias("prior"))
-            if earlier is not None
-            else None
-        )
-        ranked = fresh.withColumn(
+        alert_at = self.policy.repeat_buyer_limit + 1
+        prior = stored.where(F.col("epoch") < epoch).groupBy(*key).agg(F.count(F.lit(1)).alias("prior"))
+        # Spark keeps the first few rows of each key before the shuffle, so no busy key fills one task.
+        first = fresh.withColumn(
             "__rn", F.row_number().over(Window.partitionBy(*key).orderBy("arrived_at", "source_file", "line_no"))
-        )
-        if prior is not None:
-            ranked = ranked.join(prior, key, "left")
-        else:
-            ranked = ranked.withColumn("prior", F.lit(None).cast("bigint"))
-        alerts = ranked.where(F.coalesce(F.col("prior"), F.lit(0)) + F.col("__rn") == REPEAT_ALERT_AT).select(
+        ).where(F.col("__rn") <= alert_at)
+        alerts = first.join(prior, key, "left").where(F.coalesce("prior", F.lit(0)) + F.col("__rn") == alert_at).select(
             *key, F.col("arrived_at").alias("alert_at")
         )
         self._write(alerts, "repeat_alerts", epoch)
 
         touched = fresh.select("shop_id", "order_date").distinct()
-        all_orders = self.spark.read.parquet(self.path("orders")).where(F.col("epoch") <= epoch)
-        day_rows = all_orders.join(touched, ["shop_id", "order_date"], "left_semi")
-        self._write(spike_alerts(day_rows).withColumn("as_of_epoch", F.lit(epoch)), "spike_alerts", epoch)
+        day_rows = stored.join(touched, ["shop_id", "order_date"], "left_semi")
+        self._write(spike_alerts(day_rows, self.policy).withColumn("as_of_epoch", F.lit(epoch)), "spike_alerts", epoch)
 
     # ------------------------------------------------------------ results
 
     def read_orders(self) -> DataFrame:
         """Accepted, de-duplicated feed orders ingested so far."""
-        return self.spark.read.parquet(self.path("orders")).select("source_file", "line_no", *ORDER_COLUMNS)
+        return self._orders().select("source_file", "line_no", *ORDER_COLUMNS)
 
     def read_rejects(self) -> DataFrame:
         return self.spark.read.parquet(self.path("rejects")).drop("epoch")
@@ -204,7 +197,7 @@ class FeedStream:
         key = ["shop_id", "order_date", "custom_id"]
         alerts = self.spark.read.parquet(self.path("repeat_alerts")).select(*key, "alert_at")
         counts = (
-            self.spark.read.parquet(self.path("orders"))
+            self._orders()
             .join(alerts.select(*key), key, "left_semi")
             .groupBy(*key)
             .agg(F.count(F.lit(1)).alias("orders"))
@@ -214,7 +207,7 @@ class FeedStream:
     def read_spike_alerts(self) -> DataFrame:
         """Latest alerts of each (shop, day): those of the last batch that touched the day."""
         alerts = self.spark.read.parquet(self.path("spike_alerts"))
-        touched = self.spark.read.parquet(self.path("orders")).groupBy("shop_id", "order_date").agg(
+        touched = self._orders().groupBy("shop_id", "order_date").agg(
             F.max("epoch").alias("as_of_epoch")
         )
         return alerts.join(touched, ["shop_id", "order_date", "as_of_epoch"], "left_semi").select(

@@ -45,15 +45,16 @@ def test_no_python_or_cartesian_operators(spark, small_tables, name):
 
 def test_scan_reads_only_needed_columns(spark, small_tables):
     plan = _plan(jobs.shops_missing_location(spark, small_tables))
-    schemas = re.findall(r"food_orders\.parquet\].*?ReadSchema: (struct<[^>]*>)", plan, re.DOTALL)
+    schemas = re.findall(r"typed-orders-.*?ReadSchema: (struct<[^>]*>)", plan, re.DOTALL)
     assert schemas
     for read_schema in schemas:
         for unused in ("custom_name", "custom_mobile", "delivery_address", "refund_status"):
             assert unused not in read_schema
 
 
-def test_fraud_scoring_joins_orders_once(spark, small_tables):
-    """Indicator statistics are aggregated first; the order rows meet them in a single join."""
+def test_fraud_scoring_reads_the_orders_twice(spark, small_tables):
+    """Once for the counts that are written first, and once for the rows that meet them in this plan."""
     plan = _plan(_frames(spark, small_tables)["faked_info"])
-    assert plan.count("FileScan parquet") >= 1
-    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
+    scans = re.findall(r"FileScan parquet [^\n]*?(typed-orders|order-counts|shop_locations)", plan)
+    assert scans.count("typed-orders") == 1
+    assert set(scans) == {"typed-orders", "order-counts", "shop_locations"}
