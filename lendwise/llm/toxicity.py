@@ -2,7 +2,8 @@
 
 What a word tells on its own comes from counts: how much more often toxic than clean texts hold it,
 and hold the runs of five bytes in it.  The network reads these inputs in order, in overlapping
-windows over the whole text; the text's score is that of its most toxic window.
+windows over the whole text.  The text's score is that of its most toxic section, a run of windows, less
+an allowance for long texts, which have more sections that look toxic by chance.
 """
 
 from __future__ import annotations
@@ -15,13 +16,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.llm.recurrent import train, window_scores
-from lendwise.llm.text_arrays import RollingHash, terminated, utf8_chunks, word_bounds
+from lendwise.llm.text_arrays import CHUNK_BYTES, RollingHash, terminated, utf8_chunks, word_bounds
 
 #: Labelled rows that a model is fitted to at most, taken by a hash of their id.
 LABELLED = 4000
-#: Bytes of labelled texts gathered for it at most; rows beyond are left out of the fit.
+#: Bytes of labelled texts gathered for it at most; if there are more, the longest are shortened to equal lengths.
 LABELLED_BYTES = 16_000_000
+#: A shortened text is made up of so many stretches, evenly spaced from its start to its end.
+STRETCHES = 32
 WINDOW, STRIDE = 32, 16
+#: Windows of a section, and from one section to the next.
+SECTION, SECTION_STRIDE = 16, 4
+#: Log odds that a text's score loses each time its length grows by a factor of e beyond one section.
+ALLOWANCE = 0.25
 GRAM = 5
 BUCKET_BITS = 20
 #: Counts are smoothed by so many texts that hold a word as often as all texts do on average.
@@ -99,7 +106,7 @@ class ToxicityModel:
     network: dict[str, np.ndarray]
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The probability of each text, from its most toxic window."""
+        """The probability of each text, from its most toxic section."""
         words = read_words(data, offsets)
         inputs = word_inputs(words, self.word[words.word], self.gram[words.gram])
         return 1 / (1 + np.exp(-_text_scores(self.network, inputs, words.offsets)))
@@ -110,7 +117,20 @@ def _text_scores(network: dict, inputs: np.ndarray, offsets: np.ndarray) -> np.n
     inputs = np.concatenate([inputs, np.zeros((1, inputs.shape[1]), np.float32)])
     # A few thousand windows at a time stay in the processor's cache.
     scores = [window_scores(network, inputs[at[:, s : s + 4096]], real[:, s : s + 4096]) for s in range(0, at.shape[1], 4096)]
-    return np.maximum.reduceat(np.concatenate(scores).astype(np.float64), first)
+    return pooled(np.concatenate(scores).astype(np.float64), first)
+
+
+def pooled(scores: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Log odds of texts from those of their windows: the mean odds of the best section, less the allowance."""
+    n = np.diff(np.append(first, len(scores)))
+    length = np.minimum(n, SECTION)
+    count = -(-(n - length) // SECTION_STRIDE) + 1
+    first_section = np.cumsum(count) - count
+    text = np.repeat(np.arange(len(n)), count)
+    start = first[text] + np.minimum((np.arange(len(text)) - first_section[text]) * SECTION_STRIDE, (n - length)[text])
+    odds = np.append(np.exp(scores), 0.0)
+    mean = np.add.reduceat(odds, np.stack([start, start + length[text]], axis=1).ravel())[::2] / length[text]
+    return np.log(np.maximum.reduceat(mean, first_section)) - ALLOWANCE * np.log(n / length)
 
 
 def fit(chunks: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray) -> ToxicityModel:
@@ -178,14 +198,33 @@ def _best_cut(scores: np.ndarray, toxic: np.ndarray) -> float:
     return float(padded[widest] + padded[widest + 1]) / 2
 
 
+def _fair_size(sizes: np.ndarray) -> int:
+    """The size that longer texts are shortened to, so that all fit into the bytes gathered."""
+    sizes = np.sort(sizes).astype(np.int64)
+    left = (LABELLED_BYTES - (np.cumsum(sizes) - sizes)) // np.arange(len(sizes), 0, -1)
+    return min([CHUNK_BYTES, *left[sizes > left][:1].tolist()])
+
+
+def _shortened(text: Column, size: int) -> Column:
+    """Evenly spaced stretches of a text, of about ``size`` bytes together."""
+    chars = F.length(text)
+    part = F.greatest(F.lit(1), F.floor(chars * (size / STRETCHES) / F.octet_length(text)) - 1).cast("int")
+    starts = [F.floor((chars - part) * (k / (STRETCHES - 1))).cast("int") + 1 for k in range(STRETCHES)]
+    return F.concat(*(x for start in starts for x in (F.substring(text, start, part), F.lit("\n"))))
+
+
 def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", row_id: str = "doc_id") -> ToxicityModel:
     """Fit a model to a bounded sample of labelled rows; rows with a null label are left out."""
     rows = labelled.where(F.col(label).isNotNull()).select(
         F.lower(terminated(F.col(text))).alias("text"), F.col(label).cast("int").alias("label"), F.xxhash64(row_id).alias("order"), F.col(row_id).alias("id")
     )
-    fair = LABELLED_BYTES // LABELLED * 8
-    rows = rows.where(F.octet_length("text") <= fair).orderBy("order", "id", "text").limit(LABELLED).toArrow()
-    rows = rows.slice(0, int(np.searchsorted(np.cumsum(pa.compute.binary_length(rows["text"]).to_numpy()), LABELLED_BYTES, "right")))
+    size = F.octet_length("text")
+    sizes = rows.select("order", "id", size.alias("size")).orderBy("order", "id", "size").limit(LABELLED).toArrow()
+    if len(sizes):
+        rows = rows.where(F.col("order") <= sizes["order"][-1].as_py())
+    most = _fair_size(sizes["size"].to_numpy())
+    rows = rows.withColumn("text", F.when(size <= most, F.col("text")).otherwise(_shortened(F.col("text"), most)))
+    rows = rows.orderBy("order", "id", "text").limit(LABELLED).toArrow()
     return fit(list(utf8_chunks(rows["text"].combine_chunks())), rows["label"].to_numpy())
 
 

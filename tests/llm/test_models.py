@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from lendwise.llm import neighbours, recurrent, toxicity
+from lendwise.llm import neighbours, recurrent, text_arrays, toxicity
 
 
 def test_gradients_match_differences():
@@ -45,6 +46,31 @@ def test_toxic_texts_are_told_apart(spark):
     assert np.mean([(r.score >= 0.5) == bool(r.toxic) for r in scored]) > 0.97
 
 
+def test_long_clean_texts_stay_clean(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    model = toxicity.train_on_tables(spark, tables).value
+    labels = spark.read.parquet(f"{tables}/labels.parquet").where(toxicity.held_out(F.col("doc_id")))
+    rows = spark.read.parquet(f"{tables}/documents.parquet").join(labels, "doc_id").orderBy("doc_id").select("text", "toxic").collect()
+    clean, toxic = ([r.text.lower() + "\n" for r in rows if r.toxic == k] for k in (0, 1))
+    long = ["".join(clean), *("".join(clean[k::4]) for k in range(4)), "".join(toxic), "".join(clean[::2] + toxic[:5] + clean[1::2])]
+    scores = np.concatenate([model.score(*c) for c in text_arrays.utf8_chunks(pa.array(long))])
+    assert (scores >= 0.5).tolist() == [False] * 5 + [True] * 2
+
+
+def test_model_learns_from_long_texts(spark, monkeypatch):
+    # Made-up texts; only those longer than a fair share of the bytes tell what is toxic.
+    rows = [(i, ("good " if i % 2 else "zzyxo ") * 5000, 1 - i % 2) for i in range(20)] + [(i, "word " * 9, i % 2) for i in range(20, 40)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    seen = []
+    monkeypatch.setattr(toxicity, "fit", lambda chunks, toxic: seen.append((sum(len(c[0]) for c in chunks), len(toxic))))
+    toxicity.fit_toxicity(data)
+    assert seen.pop() == (sum(len(text) + 1 for _, text, _ in rows), 40)
+    monkeypatch.setattr(toxicity, "LABELLED_BYTES", 100_000)
+    toxicity.fit_toxicity(data)
+    size, n = seen.pop()
+    assert n == 40 and 90_000 < size <= 100_000
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(5000, 32))
