@@ -4,6 +4,9 @@ The first pass decides each block on its own: parts of the page that their eleme
 mark as furniture are out, so are blocks that are mostly links; long blocks with many stop words are
 in.  Blocks that are short or hold few stop words stay open, and take the label of the nearest
 decided block in the second pass.  An article and what surrounds it don't lend each other labels.
+
+Names such as ``has-sidebar`` or ``entry-header`` also stand on the frame around an article and on its own
+head.  There they decide nothing: see :func:`page_blocks`.
 """
 
 from __future__ import annotations
@@ -68,15 +71,22 @@ class Block:
     furniture: bool
 
 
-def _marked(attributes: str) -> bool:
-    return any(not _MARKS.isdisjoint(_NAME.findall(m[1].lower())) for m in _ATTRIBUTE.finditer(attributes))
+def _marked(attributes: str, in_article: bool) -> bool:
+    """Whether a name marks furniture; the header of an article is part of it."""
+    names = {name for m in _ATTRIBUTE.finditer(attributes) for name in _NAME.findall(m[1].lower())}
+    return not _MARKS.isdisjoint(names - {"header"} if in_article else names)
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The page's non-empty blocks in order, white space joined and character references decoded."""
+    """The page's non-empty blocks in order, white space joined and character references decoded.
+
+    Marks of elements around the first article, or around a main element, are dropped; later articles
+    in marked elements of their own are comments or teasers.
+    """
     blocks: list[Block] = []
-    open_elements: list[tuple[str, int, bool]] = []
+    open_elements: list[tuple[str, int, bool, bool]] = []
     article, articles, furniture, loose = 0, 0, False, False
+    marks, article_seen = 0, False
     parts: list[str] = []
     linked, in_link, done = 0, False, 0
 
@@ -84,7 +94,7 @@ def page_blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, linked, article, furniture or loose))
+            blocks.append(Block(text, linked, article, furniture or loose or marks > 0))
         parts.clear()
         linked = 0
 
@@ -104,17 +114,24 @@ def page_blocks(html: str) -> list[Block]:
         if tag in _VOID:
             continue
         if tag in _LOOSE:
-            loose = not ends and _marked(m[4])
+            loose = not ends and _marked(m[4], article > 0)
         elif not ends:
-            open_elements.append((tag, article, furniture))
+            if tag == "main" or (tag == "article" and not article_seen and not furniture):
+                open_elements = [(*x[:3], False) for x in open_elements]
+                marks = 0
+                article_seen = article_seen or tag == "article"
+            decides = tag not in ("html", "body", "main", "article") and not (tag == "header" and article)
+            marked = decides and _marked(m[4], article > 0)
+            open_elements.append((tag, article, furniture, marked))
+            marks += marked
             if tag in ("article", "main") and not article:
                 articles += 1
                 article = articles
             furniture = furniture or tag in _FURNITURE or (tag == "header" and not article)
-            furniture = furniture or (tag not in ("html", "body", "main", "article") and _marked(m[4]))
         elif any(tag == x[0] for x in open_elements):
             while open_elements:
-                name, article, furniture = open_elements.pop()
+                name, article, furniture, marked = open_elements.pop()
+                marks -= marked
                 if name == tag:
                     break
     parts.append(html[done:])
