@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product, with cross-polytope hashing.
 
-Vectors get one more coordinate that gives all of them the same length, so the largest inner product
-is the smallest angle.  Each table turns them by its own pseudo-random rotation (sign flips and fast
+Vectors are filed in bands of similar length.  Those of a band get one more coordinate that gives all of
+them the same length, so the largest inner product is the smallest angle.  Each table turns them by its own pseudo-random rotation (sign flips and fast
 Hadamard transforms) and files them under the signed axis they are nearest to.  A query looks up the
-axes nearest to itself in each table, and the vectors filed there are ranked by exact inner products.
+axes nearest to itself in each table and band, and the vectors filed there are ranked by exact inner products.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from lendwise.session import shared_dir
 TABLES = 8
 #: Share of a table's signed axes that a query looks up.
 PROBED = 1 / 8
+#: The longest vector of a band is at most so many times as long as its shortest.
+BAND = 1.25
 #: Vectors, or queries, of one axis that are compared at once; more are split up.
 PART = 4096
 #: Vectors that every query is compared with first.  A neighbour has to do better than the k-th best of them.
@@ -74,12 +76,12 @@ def _lists(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1]).astype(np.int32), pa.array(rows.ravel()))
 
 
-def _filed(vector: Column, longest: float) -> Column:
-    def of(column: pa.Array) -> pa.Array:
-        x = _matrix(column) / longest
+def _filed(vector: Column, longest: Column) -> Column:
+    def of(column: pa.Array, longest: pa.Array) -> pa.Array:
+        x = _matrix(column) / longest.to_numpy(zero_copy_only=False)[:, None]
         return _lists(axes(x, np.sqrt(np.maximum(0, 1 - (x * x).sum(axis=1))), 1))
 
-    return F.arrow_udf(of, "array<int>")(vector)
+    return F.arrow_udf(of, "array<int>")(vector, longest)
 
 
 def _looked_up(vec_id: Column, vector: Column, sample_ids: np.ndarray, sample: np.ndarray, k: int) -> Column:
@@ -142,8 +144,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vec_id
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vec_id", "vector").toArrow()
     sample_ids, sample = sample["vec_id"].to_numpy(), _matrix(sample["vector"].combine_chunks())
 
-    filed = rows.select("vec_id", "vector", _filed(F.col("vector"), longest).alias("axes")).checkpoint()
-    filed = filed.select("vec_id", "vector", F.explode("axes").alias("axis"))
+    band = F.floor((F.log(F.lit(longest)) - F.log("norm")) / float(np.log(BAND)))
+    banded = rows.withColumn("band", band)
+    # One row for each band that has vectors: a few dozen, unless lengths differ by many orders of magnitude.
+    bands = banded.groupBy("band").agg(F.max("norm").alias("longest")).checkpoint()
+    banded = banded.join(F.broadcast(bands), "band")
+    filed = banded.select("vec_id", "vector", "band", _filed(F.col("vector"), F.col("longest")).alias("axes")).checkpoint()
+    filed = filed.select("vec_id", "vector", "band", F.explode("axes").alias("axis"))
     looked_up = _looked_up(F.col("vec_id"), F.col("vector"), sample_ids, sample, k)
     queries = rows.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), looked_up.alias("q")).checkpoint()
     sampled = queries.select("query_id", F.explode(F.arrays_zip("q.vec_ids", "q.scores")).alias("n")).select(
@@ -161,16 +168,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vec_id
 
 
 def _compare(queries: DataFrame, filed: DataFrame, k: int) -> DataFrame:
-    """(query_id, vec_id, score) of up to k vectors for each query and axis that reach the query's least score."""
-    # One row for each signed axis of each table, however many vectors there are.
-    parts = _parts(filed).join(_parts(queries).withColumnRenamed("parts", "query_parts"), "axis")
-    filed = filed.join(F.broadcast(parts), "axis").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
+    """(query_id, vec_id, score) of up to k vectors for each query, band and axis that reach the query's least score."""
+    # One row for each signed axis of each table and band, however many vectors there are.
+    parts = _parts(filed, "band", "axis").join(_parts(queries, "axis").withColumnRenamed("parts", "query_parts"), "axis")
+    filed = filed.join(F.broadcast(parts), ["band", "axis"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
     filed = filed.withColumn("query_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("query_parts") - 1)))
     queries = queries.join(F.broadcast(parts), "axis").withColumn("query_part", F.pmod(F.xxhash64("query_id"), "query_parts"))
     queries = queries.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    key = ["axis", "part", "query_part"]
+    key = ["band", "axis", "part", "query_part"]
     return (
-        queries.select(*key, "query_id", "query", "least")
+        # The band comes from the filed vectors on both sides; under a new alias Spark tells the two apart.
+        queries.select(F.col("band").alias("band"), *key[1:], "query_id", "query", "least")
         .groupBy(*key)
         .cogroup(filed.select(*key, "vec_id", "vector").groupBy(*key))
         .applyInArrow(lambda q, v: _nearest(q, v, k), "query_id long, vec_id long, score double")
@@ -188,8 +196,8 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _parts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("axis").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
+def _parts(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
 
 
 def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from lendwise.llm import neighbours, recurrent, text_arrays, toxicity
@@ -89,3 +90,21 @@ def test_neighbours_recall_and_odd_vectors(spark):
         hits += len({v for _, v in near} & set(np.argsort(-scores)[:10].tolist()))
     assert hits >= 0.9 * 10 * len(found)
     assert neighbours.nearest_neighbours(data.limit(0), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("lengths", ["one long", "lognormal"])
+def test_neighbours_of_unequal_lengths(spark, monkeypatch, lengths):
+    monkeypatch.setattr(neighbours, "SAMPLE", 64)
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(8000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors *= rng.lognormal(0, 0.5, (8000, 1)) if lengths == "lognormal" else np.where(np.arange(8000) == 7, 10, 1)[:, None]
+    data = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(data, F.col("vec_id") % 100 == 0, k=10).collect()}
+    hits = 0
+    for q in range(0, 8000, 100):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        hits += len({(q, int(v)) for v in np.argsort(-scores)[:10]} & found)
+    print("recall", hits / 800)
+    assert hits >= 0.9 * 800
