@@ -127,7 +127,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vec_id
     """(query_id, rank, vec_id, score): for each row that ``is_query`` picks, its k nearest other vectors found.
 
     Score: inner product in double precision; ties go to the smaller id.  Rows without id, and vectors
-    that are null, zero, not finite or of another length than the longest, take no part.  Rows of one
+    that are null, zero, not finite or without the usual number of components, take no part.  Rows of one
     id count once, with the smallest of their vectors.
     """
     shared_dir(vectors.sparkSession)
@@ -137,14 +137,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vec_id
     rows = rows.withColumn("norm", norm).where(usable).groupBy("vec_id").agg(
         F.min("vector").alias("vector"), F.bool_or("is_query").alias("is_query"), F.max("norm").alias("norm")
     ).checkpoint()
-    longest, length = rows.agg(F.max("norm"), F.max(F.size("vector"))).first()
-    if length is None:
+    lengths = rows.groupBy(F.size("vector").alias("length")).agg(F.count(F.lit(1)).alias("n"), F.max("norm").alias("longest"))
+    usual = lengths.orderBy(F.desc("n"), F.desc("length")).first()
+    if usual is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.where(F.size("vector") == length)
+    rows = rows.where(F.size("vector") == usual.length)
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vec_id", "vector").toArrow()
     sample_ids, sample = sample["vec_id"].to_numpy(), _matrix(sample["vector"].combine_chunks())
 
-    band = F.floor((F.log(F.lit(longest)) - F.log("norm")) / float(np.log(BAND)))
+    band = F.floor((F.log(F.lit(usual.longest)) - F.log("norm")) / float(np.log(BAND)))
     banded = rows.withColumn("band", band)
     # One row for each band that has vectors: a few dozen, unless lengths differ by many orders of magnitude.
     bands = banded.groupBy("band").agg(F.max("norm").alias("longest")).checkpoint()

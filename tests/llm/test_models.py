@@ -108,3 +108,10 @@ def test_neighbours_of_unequal_lengths(spark, monkeypatch, lengths):
         hits += len({(q, int(v)) for v in np.argsort(-scores)[:10]} & found)
     print("recall", hits / 800)
     assert hits >= 0.9 * 800
+
+
+def test_a_vector_with_an_extra_component_removes_no_others(spark):
+    rows = [(i, [1.0, float(i), 2.0]) for i in range(30)] + [(30, [1.0] * 4)]
+    data = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(data, F.col("vec_id") == 0, k=5).collect()
+    assert len(found) == 5 and all(r.vec_id < 30 for r in found)
