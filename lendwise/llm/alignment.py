@@ -5,7 +5,7 @@ bytes (parts of a character, bytes that stand in for one) the cut is moved by th
 Places where tokens of both end together cut a text into groups; two tokens are linked if they share bytes.
 
 No token of either tokenizer goes on beyond a blank that follows other text.  Texts are therefore taken
-apart there, and a task aligns each distinct word once.  What the links are worth depends on how often
+apart there, and distinct words are aligned once.  What the links are worth depends on how often
 the whole corpus links the same pair of ids.
 """
 
@@ -17,6 +17,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -32,19 +33,19 @@ from lendwise.session import written
 
 #: A blank and what follows, up to the next blank that comes after other text.
 _WORD = re.compile(r" \s*+(?:\S++(?:[^\S ]\s*+)?)*+")
-#: Characters of words aligned at once, and aligned words that a task remembers.
-_TOGETHER = 1 << 18
+#: Characters of words encoded at once (longer texts take longer a character), and words that a task remembers.
+_TOGETHER = 1 << 13
 _REMEMBERED = 300_000
 _B_IDS = 1 << 20
 
 
 @dataclass
 class Aligned:
-    """One word: its hash, numbers of tokens, groups and links, the groups as text, and the linked pairs as a * ``_B_IDS`` + b."""
+    """Aligned words, one after another: for each how many tokens, groups and links it has, then all of those."""
 
-    word: int
-    sizes: tuple[int, int, int, int]
+    sizes: np.ndarray
     groups: str
+    group_ends: np.ndarray
     links: np.ndarray
 
 
@@ -72,68 +73,67 @@ class Aligner:
         self._b_bytes = [bytes([int(n[3:5], 16)]) if self._b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
         letters = _byte_letters()
         vocabulary = self._a.get_vocab(with_added_tokens=False)
-        self._a_bytes = dict.fromkeys(range(max(vocabulary.values()) + 1), b"") | {
-            i: bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode() for token, i in vocabulary.items()
-        }
-        self._known: dict[str, Aligned | None] = {}
-
-    def __call__(self, texts: list[str | None]) -> list[list[Aligned] | None]:
-        """The words of each text; None if a tokenizer doesn't give back the text, or there is none."""
-        if len(self._known) > _REMEMBERED:
-            self._known.clear()
-        words = [_WORD.findall(" " + t) if t else None for t in texts]
-        new = [w for w in dict.fromkeys(w for ws in words if ws for w in ws) if w not in self._known]
-        # A word that ends in white space would run into the next one.
-        alone = [w for w in new if w[-1].isspace()]
-        self._known.update((w, self._align([w])[0]) for w in alone)
-        new = [w for w in new if not w[-1].isspace()]
-        for first, last in stretches([len(w) for w in new], _TOGETHER):
-            self._known.update(zip(new[first:last], self._align(new[first:last]), strict=True))
-        found = [ws and [self._known[w] for w in ws] for ws in words]
-        return [ws if ws and all(ws) else None for ws in found]
-
-    def _tokens(self, text: str, data: bytes) -> list[tuple[np.ndarray, np.ndarray, bytes]]:
-        """For each tokenizer: ids, the bytes at which they end, and the bytes that they stand for."""
-        a = self._a.encode(text, add_special_tokens=False)
-        spans = np.array(a.offsets, np.int64).reshape(-1, 2)
-        if len(data) != len(text):
-            points = np.frombuffer(data, np.uint8) & 0xC0 != 0x80
-            spans = np.append(np.flatnonzero(points), len(data))[spans]
-        tokens = [self._a_bytes[i] for i in a.ids]
-        out = [(np.array(a.ids, np.int64), _byte_ends(*spans.T, np.fromiter(map(len, tokens), np.int64, len(tokens))), b"".join(tokens))]
+        a_bytes = {i: bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode() for token, i in vocabulary.items()}
+        self._a_lengths = np.array([len(a_bytes.get(i, b"")) for i in range(max(a_bytes) + 1)])
+        self._b_lengths = np.array(list(map(len, self._b_bytes)))
+        #: Each id as it stands before a comma, a bar and a semicolon.
+        self._texts = [f"{i}{after}" for i in range(max(len(self._a_lengths), len(names))) for after in ",|;"]
+        self._text_lengths = np.array(list(map(len, self._texts)))
+
+    def split(self, text: str | None) -> list[str]:
+        """The words of a text with a blank in front; none if a tokenizer doesn't give the text back."""
+        if not text or self._b.normalize(text) != "▁" + text.replace(" ", "▁") or "▁" in text:
+            return []
+        return _WORD.findall(" " + text)
+
+    def align(self, words: list[str]) -> Aligned:
+        """Words that don't end in white space are encoded together, since no token joins them."""
+        parts, alone = [], [k for k, w in enumerate(words) if w[-1].isspace()]
+        for first, last in zip([0, *(k + 1 for k in alone)], [*alone, len(words)], strict=True):
+            parts += [self._align(words[first:last][s:e]) for s, e in stretches([len(w) for w in words[first:last]], _TOGETHER)]
+            parts += [self._align(words[last : last + 1])] if last < len(words) else []
+        if len(parts) == 1:
+            return parts[0]
+        before = np.cumsum([0, *(len(x.groups) for x in parts)])
+        ends = [x.group_ends + n for x, n in zip(parts, before, strict=False)]
+        return Aligned(
+            np.concatenate([np.zeros((0, 4), np.int64), *(x.sizes for x in parts)]),
+            "".join([x.groups for x in parts]),
+            np.concatenate([np.zeros(0, np.int64), *ends]),
+            np.concatenate([np.zeros(0, np.int64), *(x.links for x in parts)]),
+        )
+
+    def _align(self, words: list[str]) -> Aligned:
+        text, sizes = "".join(words), [len(w.encode()) for w in words]
+        word_ends = np.cumsum(sizes)
+        found = self._a.encode(text, add_special_tokens=False)
+        a, spans = np.array(found.ids, np.int64), np.fromiter(chain.from_iterable(found.offsets), np.int64).reshape(-1, 2)
+        if word_ends[-1] != len(text):
+            data = np.frombuffer(text.encode(), np.uint8)
+            spans = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))[spans]
+        a_ends = _byte_ends(*spans.T, self._a_lengths[a])
         # A letter in front keeps the blank of the first word as it is within a text.
-        b = [(p.id, p.begin, p.end) for p in self._b.encode("a" + text, return_type="proto").pieces][1:]
-        ids, starts, ends = np.array(b, np.int64).reshape(-1, 3).T
-        tokens = [self._b_bytes[i] for i in ids.tolist()]
-        return [*out, (ids, _byte_ends(starts - 1, ends - 1, np.fromiter(map(len, tokens), np.int64, len(tokens))), b"".join(tokens))]
-
-    def _align(self, words: list[str]) -> list[Aligned | None]:
-        text = "".join(words)
-        data = text.encode()
-        (a, a_ends, a_bytes), (b, b_ends, b_bytes) = self._tokens(text, data)
-        if a_bytes != data or b_bytes != data:
-            half = len(words) // 2
-            return [*self._align(words[:half]), *self._align(words[half:])] if half else [None]
-        cuts = np.union1d(a_ends, b_ends)
+        found = self._b.encode(b"a" + text.encode(), return_type="offset_mapping", return_bytes=True)
+        b = np.array(found["ids"], np.int64)[1:]
+        spans = np.fromiter(chain.from_iterable(found["offsets"]), np.int64).reshape(-1, 2)[1:] - 1
+        b_ends = _byte_ends(*spans.T, self._b_lengths[b])
+
+        cuts = np.concatenate([a_ends, b_ends])
+        cuts.sort(kind="stable")
+        again = np.append(cuts[1:] == cuts[:-1], False)
+        both, cuts = cuts[again], cuts[~again]
         links = a[np.searchsorted(a_ends, cuts)] * _B_IDS + b[np.searchsorted(b_ends, cuts)]
-        both = np.intersect1d(a_ends, b_ends)
-        word_ends = np.cumsum([len(w.encode()) for w in words])
-        groups = _texts_of_groups(a.tolist(), np.searchsorted(a_ends, both, "right").tolist(), b.tolist(), np.searchsorted(b_ends, both, "right").tolist())
         at = np.stack([np.searchsorted(ends, word_ends, "right") for ends in (a_ends, b_ends, both, cuts)], axis=1)
-        sizes = np.diff(at, axis=0, prepend=0).tolist()
-        return [
-            Aligned(word_hash(word), tuple(n), ";".join(groups[g - n[2] : g]), links[k - n[3] : k].copy())
-            for word, n, (_, _, g, k) in zip(words, sizes, at.tolist(), strict=True)
-        ]
-
 
-def _texts_of_groups(a: list[int], a_to: list[int], b: list[int], b_to: list[int]) -> list[str]:
-    """``a1,a2|b1`` for each group, given where it ends among the tokens of either side."""
-    a_text, b_text = list(map(str, a)), list(map(str, b))
-    return [
-        f"{','.join(a_text[p:q])}|{','.join(b_text[r:s])}"
-        for p, q, r, s in zip([0, *a_to], a_to, [0, *b_to], b_to, strict=False)
-    ]
+        # Of each group first the tokens of a, then those of b; the last of either has another sign after it.
+        side = np.repeat([0, 1], [len(a), len(b)])
+        place = np.concatenate([np.searchsorted(both, a_ends), np.searchsorted(both, b_ends)]) * 2 + side
+        order = np.argsort(place, kind="stable")
+        place = place[order]
+        last = np.append(place[1:] != place[:-1], True)
+        texts = np.concatenate([a, b])[order] * 3 + np.where(last, 1 + place % 2, 0)
+        ends = np.cumsum(self._text_lengths[texts])[at[:, 0] + at[:, 1] - 1]
+        return Aligned(np.diff(at, axis=0, prepend=0), "".join([self._texts[i] for i in texts.tolist()]), ends, links)
 
 
 def word_hash(word: str) -> int:
@@ -164,44 +164,75 @@ _ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, n_be
 def _text_parts(texts: pa.Array):
     """Stretches of texts that are aligned together."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
-    return [texts[first:last].to_pylist() for first, last in stretches(sizes, _TOGETHER * 8)]
+    return [texts[first:last].to_pylist() for first, last in stretches(sizes, 1 << 21)]
 
 
 def _counted_words(batches, files: tuple[bytes, bytes]):
-    """The distinct words of all texts that have tokens: hash, occurrences and linked pairs."""
-    counts, links = Counter(), {}
+    """The distinct words of all texts that have tokens, and how often they occur."""
+    counts = Counter()
 
     def rows():
-        words = np.fromiter(counts, np.uint64, len(counts)).view(np.int64)
-        found = [links[w] for w in counts]
-        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-        pairs = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
-        return pa.RecordBatch.from_arrays([pa.array(words), pa.array(list(counts.values()), pa.int64()), pairs], ["word", "n", "links"])
+        return pa.RecordBatch.from_arrays([pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())], ["text", "n"])
 
     for batch in batches:
         for texts in _text_parts(batch.column(0)):
-            for found in filter(None, _aligner(*files)(texts)):
-                counts.update([w.word for w in found])
-                links.update([(w.word, w.links) for w in found])
+            for text in texts:
+                counts.update(_aligner(*files).split(text))
             if len(counts) > _REMEMBERED:
                 yield rows()
                 counts.clear()
-                links.clear()
     yield rows()
 
 
+def _linked_words(batches, files: tuple[bytes, bytes]):
+    """Distinct words (text, n) with their hashes and linked pairs."""
+    for batch in batches:
+        words = batch.column(0).to_pylist()
+        aligned = _aligner(*files).align(words)
+        ends = np.cumsum([0, *aligned.sizes[:, 3]]).astype(np.int32)
+        hashes = np.fromiter(map(word_hash, words), np.uint64, len(words)).view(np.int64)
+        links = pa.ListArray.from_arrays(pa.array(ends), pa.array(aligned.links))
+        yield pa.RecordBatch.from_arrays([pa.array(hashes), batch.column(1), links], ["word", "n", "links"])
+
+
+class _KnownWords:
+    """What a task remembers of aligned words: hash, the four sizes in one number of 32 bits each, and groups."""
+
+    def __init__(self, aligner: Aligner):
+        self._aligner, self._known = aligner, {}
+
+    def __call__(self, texts: list[str | None]) -> list[list[tuple[int, int, str]]]:
+        if len(self._known) > _REMEMBERED:
+            self._known.clear()
+        words = [self._aligner.split(t) for t in texts]
+        new = [w for w in dict.fromkeys(chain.from_iterable(words)) if w not in self._known]
+        if new:
+            aligned = self._aligner.align(new)
+            sizes = [a | b << 32 | g << 64 | k << 96 for a, b, g, k in aligned.sizes.tolist()]
+            ends = aligned.group_ends.tolist()
+            groups = [aligned.groups[s:e] for s, e in zip([0, *ends], ends, strict=False)]
+            self._known.update(zip(new, zip(map(word_hash, new), sizes, groups, strict=True), strict=True))
+        return [[self._known[w] for w in ws] for ws in words]
+
+
+@cache
+def _known_words(files: tuple[bytes, bytes]) -> _KnownWords:
+    return _KnownWords(_aligner(*files))
+
+
 def _aligned(text: Column, files: tuple[bytes, bytes], common, digest: bool) -> Column:
     def of(column: pa.Array) -> pa.Array:
         parts = []
         for texts in _text_parts(column):
-            aligned = [found or [] for found in _aligner(*files)(texts)]
-            sizes = np.array([np.sum([w.sizes for w in found], axis=0) if found else (0, 0, 0, 0) for found in aligned], np.int64)
-            groups = [";".join([w.groups for w in found]) for found in aligned]
+            aligned = _known_words(files)(texts)
+            sizes = [sum([size for _, size, _ in found]) for found in aligned]
+            groups = ["".join([g for _, _, g in found])[:-1] for found in aligned]
             if digest:
                 groups = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
-            words = np.fromiter((w.word for found in aligned for w in found), np.uint64)
+            words = np.fromiter((word for found in aligned for word, _, _ in found), np.uint64)
             sums, rare = common.value.sums(words, np.repeat(np.arange(len(aligned)), [len(found) for found in aligned]), len(aligned))
-            fields = [*map(pa.array, sizes.T), pa.array(groups, pa.string()), *map(pa.array, sums), rare]
+            fields = [pa.array([size >> shift & 0xFFFFFFFF for size in sizes], pa.int64()) for shift in (0, 32, 64, 96)]
+            fields += [pa.array(groups, pa.string()), *map(pa.array, sums), rare]
             parts.append(pa.StructArray.from_arrays(fields, [*_SIZES, "groups", *_SUMS, "rare"]))
         return pa.concat_arrays(parts)
 
@@ -231,8 +262,9 @@ def align_texts(rows: DataFrame, text: str, tokenizer: bytes, pieces: bytes, dig
     an added one are replaced.
     """
     files = tokenizer, pieces
-    words = rows.select(F.col(text).alias("text")).mapInArrow(lambda batches: _counted_words(batches, files), "word long, n long, links array<long>")
-    words = written(words.groupBy("word").agg(F.sum("n").alias("n"), F.any_value("links").alias("links")), "aligned-words")
+    words = rows.select(F.col(text).alias("text")).mapInArrow(lambda batches: _counted_words(batches, files), "text string, n long")
+    words = words.groupBy("text").agg(F.sum("n").alias("n")).mapInArrow(lambda batches: _linked_words(batches, files), "word long, n long, links array<long>")
+    words = written(words, "aligned-words")
     values = written(word_values(words), "word-values")
     common = rows.sparkSession.sparkContext.broadcast(common_words(values, _SUMS))
     added = (*_SIZES, *_SUMS, "groups", text)
