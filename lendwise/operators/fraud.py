@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.functions.calendar import BusinessCalendar, business_calendar
@@ -56,6 +56,19 @@ def _flag(cond) -> F.Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def rule_flags(hour: Column, policy: Policy = DOCUMENTED) -> list[Column]:
+    """``flag_1`` to ``flag_5``: whether fqz1 to fqz5 fire for an order placed in ``hour``; a null value never does."""
+    daily_limit = F.when(hour.isin(*policy.peak_hours), policy.peak_ratio_limit).otherwise(policy.offpeak_ratio_limit)
+    fires = (
+        F.col("fqz1") > policy.yearly_ratio_limit,
+        F.col("fqz2") > policy.weekday_ratio_limit,
+        F.col("fqz3") > policy.repeat_buyer_limit,
+        (F.col("fqz4") < policy.near_km) | (F.col("fqz4") > policy.far_km),
+        F.col("fqz5") >= daily_limit,
+    )
+    return [_flag(cond).alias(f"flag_{n}") for n, cond in enumerate(fires, 1)]
+
+
 def score_orders(
     orders: DataFrame,
     locations: DataFrame,
@@ -143,17 +156,7 @@ def score_orders(
         hour.alias("order_hour"),
         *extra,
     )
-    peak = F.col("order_hour").isin(*policy.peak_hours)
-    flags = scored.select(
-        "*",
-        _flag(F.col("fqz1") > policy.yearly_ratio_limit).alias("flag_1"),
-        _flag(F.col("fqz2") > policy.weekday_ratio_limit).alias("flag_2"),
-        _flag(F.col("fqz3") > policy.repeat_buyer_limit).alias("flag_3"),
-        _flag((F.col("fqz4") < policy.near_km) | (F.col("fqz4") > policy.far_km)).alias("flag_4"),
-        _flag(
-            F.when(peak, F.col("fqz5") >= policy.peak_ratio_limit).otherwise(F.col("fqz5") >= policy.offpeak_ratio_limit)
-        ).alias("flag_5"),
-    )
+    flags = scored.select("*", *rule_flags(F.col("order_hour"), policy))
     used = ["flag_2", "flag_3", "flag_4", "flag_5"] if policy.ignore_yearly_flag else ["flag_1", "flag_2", "flag_3", "flag_4", "flag_5"]
     is_faked = F.lit(False)
     for f in used:

@@ -18,10 +18,14 @@ from lendwise.functions.calendar import business_months_frame
 from lendwise.operators import access as access_ops
 from lendwise.operators import approx as approx_ops
 from lendwise.operators import backtest as backtest_ops
+from lendwise.operators import collapse as collapse_ops
+from lendwise.operators import competition as competition_ops
 from lendwise.operators import credit as credit_ops
 from lendwise.operators import fraud as fraud_ops
 from lendwise.operators import graph as graph_ops
+from lendwise.operators import order_time as order_time_ops
 from lendwise.operators import prepare as prepare_ops
+from lendwise.operators import reopened as reopened_ops
 from lendwise.operators import reports as report_ops
 from lendwise.operators import review as review_ops
 from lendwise.operators import shop_points as point_ops
@@ -30,13 +34,14 @@ from lendwise.plans import store as store_ops
 from lendwise.plans.risk_run import RiskRunner
 from lendwise.plans.shared_tables import input_version, written_once
 from lendwise.plans.store import ReportStore
+from lendwise.plans.turnover import TurnoverState, turnover_changes
 from lendwise.schemas import CREDIT, ORDER_COLUMNS, ddl
 from lendwise.policy import AS_CODED, DOCUMENTED, Policy
 from lendwise.session import new_work_dir
 from lendwise.sources import delimited as delimited_src
 from lendwise.sources import feed as feed_src
 from lendwise.sources import orders as order_src
-from lendwise.sources.locations import load_shop_locations
+from lendwise.sources.locations import load_shop_locations, located_shops
 
 RUN_DATE = dt.date(2015, 10, 20)
 
@@ -65,7 +70,8 @@ def typed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shop_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_shop_locations(table(spark, tables_dir, "shop_locations"))
+    """Locations of the shops that can be scored."""
+    return located_shops(table(spark, tables_dir, "shop_locations"))
 
 
 def runner(spark: SparkSession, tables_dir: str, name: str, policy: Policy = DOCUMENTED, root: str | None = None) -> RiskRunner:
@@ -99,7 +105,7 @@ def order_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_shop_locations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable shop coordinates (both present and in range)."""
-    return shop_locations(spark, tables_dir)
+    return load_shop_locations(table(spark, tables_dir, "shop_locations"))
 
 
 # ---------------------------------------------------------------- fraud model
@@ -585,7 +591,7 @@ def shop_month_fraud_trend(spark: SparkSession, tables_dir: str, as_of=RUN_DATE)
 
 def estimate_shop_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coordinates proposed for every shop from its delivery points."""
-    return point_ops.estimate_shop_locations(order_coordinates(spark, tables_dir), shop_locations(spark, tables_dir))
+    return point_ops.estimate_shop_locations(order_coordinates(spark, tables_dir), load_shop_locations_job(spark, tables_dir))
 
 
 def nightly_risk_refresh(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
@@ -601,6 +607,37 @@ def nightly_risk_refresh(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -
     return report_ops.standing_changes(*standings)
 
 
+def order_time_fraud_run(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """The fraud indicators of every scored order by what was known when it was placed."""
+    return order_time_ops.order_time_scores(verdicts(spark, tables_dir, as_of))
+
+
+def delivery_area_competition(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Each shop's rivals within a delivery's reach and its share of their sales."""
+    return competition_ops.delivery_area_competition(
+        yearly_day_average_sales(spark, tables_dir, as_of), load_shop_locations_job(spark, tables_dir)
+    )
+
+
+def sales_collapse_dates(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """The day on which each collapsed shop's clean sales broke down."""
+    return collapse_ops.sales_collapse_dates(verdicts(spark, tables_dir, as_of), as_of)
+
+
+def reopened_shops(spark: SparkSession, tables_dir: str, min_overlap=reopened_ops.MIN_OVERLAP) -> DataFrame:
+    """Closed shops whose customers came back to a shop that opened later."""
+    return reopened_ops.reopened_shops(typed_orders(spark, tables_dir), min_overlap)
+
+
+def refresh_monthly_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the monthly turnover, bring it up to date with the landed feed, and show what changed."""
+    state = TurnoverState(spark, new_work_dir(spark, "turnover"))
+    state.start(typed_orders(spark, tables_dir))
+    before = state.monthly()
+    state.apply(feed_src.ingest_with_arrival(feed_lines(spark, tables_dir)))
+    return turnover_changes(before, state.monthly())
+
+
 # ---------------------------------------------------------------- feed (batch)
 
 

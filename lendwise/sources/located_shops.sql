@@ -1,4 +1,3 @@
--- Usable shop locations.
+-- Shops with both coordinates.
 SELECT shop_id, shop_lng, shop_lat FROM shop_locations
 WHERE shop_id IS NOT NULL AND shop_lng IS NOT NULL AND shop_lat IS NOT NULL
-  AND shop_lng BETWEEN -180 AND 180 AND shop_lat BETWEEN -90 AND 90

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def located_shops(locations: DataFrame) -> DataFrame:
+    """The rows holding both coordinates, which is all that scoring a shop asks for."""
+    held = F.col("shop_id").isNotNull() & F.col("shop_lng").isNotNull() & F.col("shop_lat").isNotNull()
+    return locations.where(held).select("shop_id", "shop_lng", "shop_lat")
+
+
 def load_shop_locations(locations: DataFrame) -> DataFrame:
     """One coordinate pair per shop: rows with both coordinates in range.
 
     The table is longitude first, unlike the order points, which are
     latitude first.
     """
-    lng, lat = F.col("shop_lng"), F.col("shop_lat")
-    usable = lng.isNotNull() & lat.isNotNull() & lng.between(-180.0, 180.0) & lat.between(-90.0, 90.0)
-    return locations.where(usable & F.col("shop_id").isNotNull()).select("shop_id", "shop_lng", "shop_lat")
+    in_range = F.col("shop_lng").between(-180.0, 180.0) & F.col("shop_lat").between(-90.0, 90.0)
+    return located_shops(locations).where(in_range)
