@@ -76,7 +76,14 @@ def shop_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def runner(spark: SparkSession, tables_dir: str, name: str, policy: Policy = DOCUMENTED, root: str | None = None) -> RiskRunner:
     store = ReportStore(spark, root or new_work_dir(spark, name))
-    return RiskRunner(spark, typed_export(spark, tables_dir), shop_locations(spark, tables_dir), store, policy)
+    return RiskRunner(
+        spark,
+        typed_export(spark, tables_dir),
+        shop_locations(spark, tables_dir),
+        store,
+        policy,
+        lambda as_of: scored_orders(spark, tables_dir, as_of, policy),
+    )
 
 
 def run_reports(spark: SparkSession, tables_dir: str, as_of, models, name: str, policy: Policy = DOCUMENTED) -> RiskRunner:

@@ -12,6 +12,7 @@ Model numbers: 1 fraud, 2 access, 3 credit, 4 warning; 5 means all four.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -57,6 +58,7 @@ class RiskRunner:
     ``typed`` is the table written from ``sources.orders.typed_export``, ``locations``
     the usable shop coordinates; ``store`` keeps the reports.  Rejected order rows and
     shops without a location are written next to the reports under ``quarantine/``.
+    ``scored`` may supply the scored orders of a run date if they are kept elsewhere.
     """
 
     spark: SparkSession
@@ -64,6 +66,7 @@ class RiskRunner:
     locations: DataFrame
     store: ReportStore
     policy: Policy = DOCUMENTED
+    scored: Callable[[dt.date], DataFrame] | None = None
 
     def orders(self) -> DataFrame:
         return accepted_orders(self.typed)
@@ -74,7 +77,7 @@ class RiskRunner:
 
     def run_fraud(self, as_of) -> None:
         orders = self.orders()
-        verdicts = score_orders(orders, self.locations, as_of, self.policy)
+        verdicts = self.scored(_date(as_of)) if self.scored else score_orders(orders, self.locations, as_of, self.policy)
         self.store.write(verdicts.select(*names(FAKED_INFO)), as_of, "faked_info")
         saved = self.store.read(as_of, "faked_info")
         self.store.write(faked_rate(saved, as_of, self.policy), as_of, "faked_rate")

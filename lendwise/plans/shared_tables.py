@@ -15,7 +15,7 @@ from lendwise.plans.store import file_system, path_exists
 from lendwise.session import new_work_dir
 
 _folders: dict[tuple, str] = {}
-_lock = threading.RLock()
+_locks: dict[tuple, threading.Lock] = {}
 
 
 def input_version(spark: SparkSession, path: str) -> tuple:
@@ -28,7 +28,8 @@ def input_version(spark: SparkSession, path: str) -> tuple:
 def written_once(spark: SparkSession, name: str, key: tuple, build: Callable[[], DataFrame]) -> DataFrame:
     """The Parquet table ``name`` for ``key``; the first caller writes what ``build`` returns."""
     key = (spark.sparkContext.applicationId, name, *key)
-    with _lock:
+    # Callers wait for a table that they share, not for each other's.
+    with _locks.setdefault(key, threading.Lock()):
         folder = _folders.get(key)
         if folder is None or not path_exists(spark, f"{folder}/_SUCCESS"):
             folder = new_work_dir(spark, name)
