@@ -12,6 +12,7 @@ head.  There they decide nothing: see :func:`page_blocks`.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -35,8 +36,9 @@ STOP_WORDS = frozenset(
     al como con del el ella en es esta las lo los más no o para pero por se sin su sus una y
     """.split()
 )
-#: Elements whose content is never text of the page.
-_SILENT = "script|style|noscript|template|svg|math|iframe|object|select|textarea|button|title|head"
+#: Elements whose content is never text of the page; the first kind runs to the end of the page if it isn't closed.
+_RAW = {"script", "style", "noscript", "iframe", "textarea", "title"}
+_SILENT = _RAW | {"template", "svg", "math", "object", "select", "button"}
 #: Elements that hold page furniture.
 _FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog"}
 #: Words of class, id or role attributes that mark page furniture.
@@ -55,10 +57,10 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _LOOSE = {"p", "li", "dt", "dd", "tr", "td", "th", "option", "h1", "h2", "h3", "h4", "h5", "h6"}
 
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[/!?]?[a-z][^>]*+>""",
-    re.DOTALL | re.IGNORECASE,
+    r"""<!--|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?]?[a-z][^>]*+>""",
+    re.IGNORECASE,
 )
+_CLOSING = {"!": re.compile("-->")} | {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in _SILENT}
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _NAME = re.compile(r"[a-z]+")
 
@@ -77,6 +79,23 @@ def _marked(attributes: str, in_article: bool) -> bool:
     return not _MARKS.isdisjoint(names - {"header"} if in_article else names)
 
 
+def _markup(html: str) -> Iterator[tuple[int, int, re.Match]]:
+    """Start, end and match of each tag, comment and silent element, in one pass over the page."""
+    at, last, unclosed = 0, max(html.rfind(">") + 1, html.rfind("<!--") + 4), set()
+    while m := _MARKUP.search(html, at, last):
+        at, tag = m.end(), "!" if m[0] == "<!--" else (m[2] or "").lower()
+        if tag in _CLOSING and not m[1] and not (tag in ("svg", "math") and m[3].endswith("/")):
+            # Each name is looked for in vain only once, however often it is left open.
+            closing = None if tag in unclosed else _CLOSING[tag].search(html, at)
+            if closing:
+                at = closing.end()
+            elif tag == "!" or tag in _RAW:
+                at = len(html)
+            else:
+                unclosed.add(tag)
+        yield m.start(), at, m
+
+
 def page_blocks(html: str) -> list[Block]:
     """The page's non-empty blocks in order, white space joined and character references decoded.
 
@@ -98,14 +117,14 @@ def page_blocks(html: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for m in _MARKUP.finditer(html):
-        if m.start() > done:
-            parts.append(html[done : m.start()])
-            linked += in_link * (m.start() - done)
-        done = m.end()
-        if not m[3]:
+    for start, end, m in _markup(html):
+        if start > done:
+            parts.append(html[done:start])
+            linked += in_link * (start - done)
+        done = end
+        tag, ends = (m[2] or "").lower(), bool(m[1])
+        if not tag or tag in _SILENT:
             continue
-        tag, ends = m[3].lower(), bool(m[2])
         if tag in _INLINE:
             in_link = in_link if tag != "a" else not ends
             continue
@@ -114,14 +133,14 @@ def page_blocks(html: str) -> list[Block]:
         if tag in _VOID:
             continue
         if tag in _LOOSE:
-            loose = not ends and _marked(m[4], article > 0)
+            loose = not ends and _marked(m[3], article > 0)
         elif not ends:
             if tag == "main" or (tag == "article" and not article_seen and not furniture):
                 open_elements = [(*x[:3], False) for x in open_elements]
                 marks = 0
                 article_seen = article_seen or tag == "article"
             decides = tag not in ("html", "body", "main", "article") and not (tag == "header" and article)
-            marked = decides and _marked(m[4], article > 0)
+            marked = decides and _marked(m[3], article > 0)
             open_elements.append((tag, article, furniture, marked))
             marks += marked
             if tag in ("article", "main") and not article:

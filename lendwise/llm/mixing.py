@@ -153,5 +153,5 @@ def document_mix(spark: SparkSession, tables: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
     return mix_sources(sized).select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "source"
     )

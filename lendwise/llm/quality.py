@@ -104,4 +104,6 @@ def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's repetition measures and whether it is worth keeping."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    return judge_quality(docs).select("doc_id", "quality.*")
+    judged = judge_quality(docs).select("doc_id", "quality.*")
+    shares = [c for c in judged.columns if "share" in c]
+    return judged.select(*(c for c in judged.columns if c not in shares), *shares)

@@ -133,15 +133,26 @@ def pooled(scores: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.log(np.maximum.reduceat(mean, first_section)) - ALLOWANCE * np.log(n / length)
 
 
-def fit(chunks: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray) -> ToxicityModel:
+@dataclass
+class SingleClass:
+    """What labels of one class teach: the same score for every text."""
+
+    value: float
+
+    def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return np.full(len(offsets) - 1, self.value)
+
+
+def fit(chunks: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray) -> ToxicityModel | SingleClass:
     """Fit counts and network to labelled texts, given as (bytes, offsets) of consecutive ones.
 
     While the network learns, a text's own label is left out of the counts behind its inputs.  A toxic
-    text teaches by its most suspicious window, a clean one by its three most suspicious.
+    text teaches by its most suspicious window, a clean one by its three most suspicious.  If all texts
+    have the same label every text gets that label's score, and without any texts none is toxic.
     """
     toxic = toxic.astype(bool)
     if toxic.all() or not toxic.any():
-        raise ValueError("both toxic and clean texts are needed to fit a model")
+        return SingleClass(float(toxic.all() and len(toxic) > 0))
     labels = np.split(toxic, np.cumsum([len(offsets) - 1 for _, offsets in chunks])[:-1])
     size = 1 << BUCKET_BITS
     # How many clean and toxic texts hold each bucket of words, and of byte runs.
@@ -213,7 +224,7 @@ def _shortened(text: Column, size: int) -> Column:
     return F.concat(*(x for start in starts for x in (F.substring(text, start, part), F.lit("\n"))))
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", row_id: str = "doc_id") -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", row_id: str = "doc_id") -> ToxicityModel | SingleClass:
     """Fit a model to a bounded sample of labelled rows; rows with a null label are left out."""
     rows = labelled.where(F.col(label).isNotNull()).select(
         F.lower(terminated(F.col(text))).alias("text"), F.col(label).cast("int").alias("label"), F.xxhash64(row_id).alias("order"), F.col(row_id).alias("id")
@@ -225,7 +236,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     most = _fair_size(sizes["size"].to_numpy())
     rows = rows.withColumn("text", F.when(size <= most, F.col("text")).otherwise(_shortened(F.col("text"), most)))
     rows = rows.orderBy("order", "id", "text").limit(LABELLED).toArrow()
-    return fit(list(utf8_chunks(rows["text"].combine_chunks())), rows["label"].to_numpy())
+    return fit([chunk for part in rows["text"].chunks for chunk in utf8_chunks(part)], rows["label"].to_numpy())
 
 
 def toxicity(text: Column, model) -> Column:

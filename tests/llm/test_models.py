@@ -115,3 +115,11 @@ def test_a_vector_with_an_extra_component_removes_no_others(spark):
     data = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = neighbours.nearest_neighbours(data, F.col("vec_id") == 0, k=5).collect()
     assert len(found) == 5 and all(r.vec_id < 30 for r in found)
+
+
+def test_labels_of_one_class_or_none(spark):
+    texts = spark.createDataFrame([(i, f"word {i}") for i in range(4)] + [(9, None)], "doc_id long, text string")
+    for label, rows in ((0, 5), (1, 5), (1, 0), (None, 5)):
+        model = toxicity.fit_toxicity(texts.withColumn("toxic", F.lit(label).cast("int")).limit(rows))
+        scores = texts.select(toxicity.toxicity(F.col("text"), spark.sparkContext.broadcast(model))).collect()
+        assert [s[0] for s in scores] == [float(label == 1 and rows > 0)] * 5
