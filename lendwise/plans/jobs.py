@@ -29,6 +29,7 @@ from lendwise.operators import reopened as reopened_ops
 from lendwise.operators import reports as report_ops
 from lendwise.operators import review as review_ops
 from lendwise.operators import shop_points as point_ops
+from lendwise.operators import suspicion as suspicion_ops
 from lendwise.plans import sinks as sink_ops
 from lendwise.plans import store as store_ops
 from lendwise.plans.risk_run import RiskRunner
@@ -631,6 +632,11 @@ def sales_collapse_dates(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -
     return collapse_ops.sales_collapse_dates(verdicts(spark, tables_dir, as_of), as_of)
 
 
+def suspicion_spread(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """How suspicious each shop and customer is, given those they deal with."""
+    return suspicion_ops.suspicion_spread(verdicts(spark, tables_dir, as_of))
+
+
 def reopened_shops(spark: SparkSession, tables_dir: str, min_overlap=reopened_ops.MIN_OVERLAP) -> DataFrame:
     """Closed shops whose customers came back to a shop that opened later."""
     return reopened_ops.reopened_shops(typed_orders(spark, tables_dir), min_overlap)
