@@ -2,6 +2,10 @@
 
 Each stage takes what the stage before it kept.  :func:`run` writes every stage's result as Parquet
 under the shared checkpoint folder and reads it again, so a lost executor repeats one stage at most.
+
+Null texts count as empty and are kept as long as a stage has no reason to drop them; null ids and sources
+are values like any other.  Of repeated rows one stays.  Without documents there are no tokens, and without
+labels of both kinds the toxicity stage drops nothing, unless every label is toxic.
 """
 
 from __future__ import annotations
@@ -10,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.llm import bpe, mixing, secrets, simhash, toxicity
-from lendwise.session import new_work_dir
+from lendwise.session import new_work_dir, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -33,10 +37,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents as often as the mix of their sources takes them."""
-    rows = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), F.struct(*docs.columns).alias("row"))
-    copies = mixing.mix_sources(rows).where("copies > 0")
-    return copies.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    """Documents as often as the mix of their sources takes them; only numbers and sizes take part in the mixing."""
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered-texts")
+    sizes = rows.select("row", "doc.doc_id", "doc.source", mixing.word_count(F.col("doc.text")).alias("size"))
+    copies = written(mixing.mix_sources(written(sizes, "text-sizes")).where("copies > 0").select("row", "copies"), "text-copies")
+    return rows.join(copies, "row").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -34,7 +34,7 @@ from lendwise.session import written
 #: A blank and what follows, up to the next blank that comes after other text.
 _WORD = re.compile(r" \s*+(?:\S++(?:[^\S ]\s*+)?)*+")
 #: Characters of words encoded at once (longer texts take longer a character), and words that a task remembers.
-_TOGETHER = 1 << 13
+_TOGETHER = 1 << 15
 _REMEMBERED = 300_000
 _B_IDS = 1 << 20
 

@@ -16,6 +16,8 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwise.session import written
+
 #: Alternatives followed through a pattern; beyond that its parts count as unknown text.
 MOST_ALTERNATIVES = 64
 #: A set of at most so many characters counts as alternatives.
@@ -138,7 +140,8 @@ def find_secrets(
     Repeated ids are fine: a text is searched if any text of its id is a candidate.  A column of
     ``docs`` named ``secrets`` is replaced.
     """
-    found = candidates(docs, rules, text, doc_id).withColumnsRenamed({"doc_id": "__id", "kinds": "__kinds"})
+    # Once written, the list has a known size: if it is small, Spark sends it to every task and no text is shuffled.
+    found = written(candidates(docs, rules, text, doc_id), "secret-candidates").withColumnsRenamed({"doc_id": "__id", "kinds": "__kinds"})
     joined = docs.join(found, docs[doc_id].eqNullSafe(found["__id"]), "left")
     body = F.coalesce(joined[text], F.lit(""))
     per_rule = []
@@ -174,12 +177,12 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     def number(kind: int) -> Column:
         return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long")
 
-    def written(spans: Column) -> Column:
+    def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s.kind + 1), s.start, s.end)), ",")
 
     return find_secrets(docs).select(
         "doc_id",
         *(number(k).alias(f"n_{r.kind}") for k, r in enumerate(BASE_RULES)),
-        F.sha2(written(base), 256).alias("base_sha256"),
-        written(F.col("secrets")).alias("spans"),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
     )

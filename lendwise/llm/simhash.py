@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from lendwise.llm.text_arrays import WORD
 from lendwise.operators.components import connected_components
-from lendwise.session import shared_dir
+from lendwise.session import shared_dir, written
 
 #: Distinct fingerprints of one key that are compared at once; larger groups are split by more masks.
 GROUP = 2048
@@ -144,13 +144,16 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 3, distance: int = 3) -> DataFrame:
     """The rows of ``docs`` of which one stays for each group of linked texts: that of the smallest id.
 
-    Among texts of one id the smallest hash decides, and of equal rows one stays.
+    Among texts of one id the smallest hash decides, and of equal rows one stays.  The rows are written
+    once with a number of their own; only these numbers take part in the decision, so no text is shuffled
+    as long as the list of those that stay is small enough to be sent to every task.
     """
-    key = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("content"))
-    groups = near_duplicates(docs.select(key.alias("doc_id"), F.col(text).alias("text")), shingle=shingle, distance=distance)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept")).distinct()
-    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
-    return rows.join(kept, F.col("key") == F.col("kept"), "left_semi").dropDuplicates(["key"]).select("row.*")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
+    rows = written(rows, "numbered-texts")
+    key = F.struct(F.col("doc")[doc_id].alias("id"), F.xxhash64(F.col("doc")[text]).alias("content"), "row")
+    groups = near_duplicates(rows.select(key.alias("doc_id"), F.col("doc")[text].alias("text")), shingle=shingle, distance=distance)
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.row")
+    return rows.join(written(kept, "kept-texts"), "row", "left_semi").select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
