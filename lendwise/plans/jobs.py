@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +22,18 @@ from lendwise.operators import backtest as backtest_ops
 from lendwise.operators import collapse as collapse_ops
 from lendwise.operators import competition as competition_ops
 from lendwise.operators import credit as credit_ops
+from lendwise.operators import customer_groups as group_ops
+from lendwise.operators import forecast as forecast_ops
 from lendwise.operators import fraud as fraud_ops
 from lendwise.operators import graph as graph_ops
 from lendwise.operators import order_time as order_time_ops
 from lendwise.operators import prepare as prepare_ops
+from lendwise.operators import release as release_ops
 from lendwise.operators import reopened as reopened_ops
 from lendwise.operators import reports as report_ops
 from lendwise.operators import review as review_ops
 from lendwise.operators import shop_points as point_ops
+from lendwise.operators import stress as stress_ops
 from lendwise.operators import suspicion as suspicion_ops
 from lendwise.plans import sinks as sink_ops
 from lendwise.plans import store as store_ops
@@ -642,6 +647,38 @@ def reopened_shops(spark: SparkSession, tables_dir: str, min_overlap=reopened_op
     return reopened_ops.reopened_shops(typed_orders(spark, tables_dir), min_overlap)
 
 
+def customer_groups(spark: SparkSession, tables_dir: str, min_shops: int = group_ops.MIN_SHOPS) -> DataFrame:
+    """Groups of customers who turn up together at several shops."""
+    return group_ops.customer_groups(typed_orders(spark, tables_dir), min_shops)
+
+
+def sales_shock_stress_test(spark: SparkSession, tables_dir: str, as_of=RUN_DATE, factors=stress_ops.FACTORS) -> DataFrame:
+    """Access, credit line and warning of each shop if its sales of the last three business months had been lower."""
+    judged = verdicts(spark, tables_dir, as_of)
+    rates = fraud_ops.faked_rate(judged, as_of)
+    return stress_ops.sales_shock_stress_test(typed_orders(spark, tables_dir), judged, rates, as_of, factors)
+
+
+def forecast_credit_lines(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Credit lines sized by forecast sales, saved together with the forecast's errors on held-out days (``quality``)."""
+    orders = typed_orders(spark, tables_dir)
+    lines = forecast_ops.forecast_credit_lines(orders, credit_model_run(spark, tables_dir, as_of), as_of)
+    folder = new_work_dir(spark, "forecast-lines")
+    lines.write.parquet(f"{folder}/lines")
+    lines = spark.read.parquet(f"{folder}/lines")
+    before = forecast_ops.HELD_OUT[0] - dt.timedelta(days=1)
+    forecast_ops.held_out_errors(lines, credit_ops.yearly_day_average_sales(orders, before)).write.parquet(f"{folder}/quality")
+    return lines
+
+
+def orders_without_personal_data(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """The order history for outsiders, written and read back; without a ``secret``, one is drawn and forgotten."""
+    released = release_ops.without_personal_data(typed_orders(spark, tables_dir), shop_locations(spark, tables_dir), secret or token_hex(32))
+    folder = new_work_dir(spark, "released-orders")
+    released.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def refresh_monthly_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the monthly turnover, bring it up to date with the landed feed, and show what changed."""
     state = TurnoverState(spark, new_work_dir(spark, "turnover"))
