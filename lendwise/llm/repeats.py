@@ -8,6 +8,10 @@ anchor for about 150 bytes.  Only around anchors that occur again are texts look
 There the stretches of each new batch are sorted into an index of their own, which is scanned against
 the indexes of earlier batches for matches; indexes of equal size are merged, so there are only
 logarithmically many.  They are sorted by 64-bit fingerprints of ``LENGTH`` bytes.
+
+A very common anchor has more surroundings than one task should hold.  These are cut into pieces by where
+their stretches begin.  The stretches of a piece share more than the anchor, so they are grouped by that
+longer text, and most pieces turn out to be equal or alone.  Groups still too large are cut again.
 """
 
 from __future__ import annotations
@@ -22,8 +26,10 @@ from lendwise.session import new_work_dir
 
 LENGTH = 400
 GRAM = 100
-#: Different surroundings of one anchor that are compared in one task; more are compared stretch by stretch.
+#: Different surroundings of one anchor that are compared in one task; more are cut into pieces first.
 TOGETHER = 250
+#: Neighbouring places at which the stretches of a piece begin, from one cut to the next.
+WIDTHS = (64, 8, 1)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -38,8 +44,11 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each anchor: its text, first and last stretch in the text, its hash and that of all its stretches."""
-    none = tuple(np.zeros(0, t) for t in (np.int64, np.int32, np.int32, np.int64, np.int64))
+    """For each anchor: its text, first and last stretch in the text, its hash and that of all its stretches, and its lead.
+
+    The lead says where the first stretch begins, counted from the earliest place that could hold the anchor.
+    """
+    none = tuple(np.zeros(0, t) for t in (np.int64, np.int32, np.int32, np.int64, np.int64, np.int32))
     if len(data) < LENGTH:
         return none
     hashes = RollingHash(data)
@@ -60,7 +69,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     text = np.searchsorted(offsets, first, "right") - 1
     start = offsets[text]
     around = hashes(first, last + LENGTH)
-    return text, (first - start).astype(np.int32), (last - start).astype(np.int32), grams[anchor[first]].view(np.int64), around.view(np.int64)
+    lead = (first - anchor[first] + LENGTH - GRAM).astype(np.int32)
+    return text, (first - start).astype(np.int32), (last - start).astype(np.int32), grams[anchor[first]].view(np.int64), around.view(np.int64), lead
 
 
 def _anchors_of(texts: pa.Array) -> pa.Array:
@@ -69,8 +79,8 @@ def _anchors_of(texts: pa.Array) -> pa.Array:
         text, *rest = anchors(data, offsets)
         parts.append(rest)
         counts.append(np.bincount(text, minlength=len(offsets) - 1))
-    columns = [np.concatenate(c) for c in zip(*parts, strict=True)] or [np.zeros(0, t) for t in ("i4", "i4", "i8", "i8")]
-    rows = pa.StructArray.from_arrays([pa.array(c) for c in columns], ["first", "last", "gram", "around"])
+    columns = [np.concatenate(c) for c in zip(*parts, strict=True)] or [np.zeros(0, t) for t in ("i4", "i4", "i8", "i8", "i4")]
+    rows = pa.StructArray.from_arrays([pa.array(c) for c in columns], ["first", "last", "gram", "around", "lead"])
     return pa.ListArray.from_arrays(np.concatenate(counts).cumsum().astype(np.int32), rows)
 
 
@@ -116,14 +126,14 @@ def _found(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
 
 
 def _repeated_stretches(batches):
-    """(gram, around, first, last) of the runs of stretches that occur in another surrounding of the task."""
+    """(gram, around, first, last) of the runs of stretches that occur in another piece of the task."""
     family, seen = IndexFamily(), []
     for batch in batches:
         keys, counts = _fingerprints(batch.column("content"))
         family.add(keys)
-        seen.append((batch.column("gram"), batch.column("around"), keys, counts))
+        seen.append((batch.column("gram"), batch.column("around"), batch.column("at").to_numpy(), keys, counts))
     repeated = family.repeated()
-    for gram, around, keys, counts in seen:
+    for gram, around, at, keys, counts in seen:
         # One unrepeated place after each surrounding keeps runs apart.
         ends = np.cumsum(counts + 1)
         starts = ends - counts - 1
@@ -131,7 +141,7 @@ def _repeated_stretches(batches):
         hit[np.arange(len(keys)) + np.repeat(np.arange(len(counts)), counts)] = _found(keys, repeated)
         first, end = runs(hit)
         row = np.searchsorted(starts, first, "right") - 1
-        columns = [gram.take(pa.array(row)), around.take(pa.array(row)), *(pa.array((x - starts[row]).astype(np.int32)) for x in (first, end - 1))]
+        columns = [gram.take(pa.array(row)), around.take(pa.array(row)), *(pa.array((x - starts[row] + at[row]).astype(np.int32)) for x in (first, end - 1))]
         yield pa.RecordBatch.from_arrays(columns, ["gram", "around", "first", "last"])
 
 
@@ -143,20 +153,24 @@ def _saved(df: DataFrame, name: str) -> DataFrame:
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """(key, ranges): the byte ranges (start, end) of a text that are repeated, from rows (key, text)."""
-    found = docs.select("key", F.explode(F.arrow_udf(_anchors_of, "array<struct<first:int,last:int,gram:long,around:long>>")("text")).alias("a"))
+    found = docs.select("key", F.explode(F.arrow_udf(_anchors_of, "array<struct<first:int,last:int,gram:long,around:long,lead:int>>")("text")).alias("a"))
     found = _saved(found.select("key", "a.*"), "anchors")
-    surroundings = found.groupBy("gram", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "last")).alias("one"))
+    surroundings = found.groupBy("gram", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "last", "lead")).alias("one"))
     surroundings = _saved(surroundings, "surroundings")
     grams = surroundings.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     # Equal surroundings repeat each other whole; different ones are compared, each once.
     whole = surroundings.where("n > 1").select("gram", "around", F.lit(0).alias("first"), (F.col("one.last") - F.col("one.first")).alias("last"))
-    compared = surroundings.join(grams, "gram").groupBy("one.key").agg(F.collect_list(F.struct("gram", "around", "kinds", "one.first", "one.last")).alias("a"))
+    compared = surroundings.join(grams, "gram").groupBy("one.key").agg(F.collect_list(F.struct("gram", "around", "one.first", "one.last", "one.lead")).alias("a"))
     content = F.substring(F.col("text").cast("binary"), F.col("a.first") + 1, F.col("a.last") - F.col("a.first") + LENGTH)
-    compared = docs.join(compared, "key").select("text", F.explode("a").alias("a")).select("a.gram", "a.around", "a.kinds", content.alias("content"))
+    compared = docs.join(compared, "key").select("text", F.explode("a").alias("a")).select("a.gram", "a.around", F.lit(0).alias("at"), "a.lead", F.col("a.gram").alias("group"), content.alias("content"))
     compared = _saved(compared, "compared")
-    few = compared.where(F.col("kinds") <= TOGETHER).select("gram", "around", "content").repartition("gram")
-    parts = few.mapInArrow(_repeated_stretches, "gram long, around long, first int, last int")
-    repeated = whole.unionByName(parts).unionByName(_one_by_one(compared.where(F.col("kinds") > TOGETHER)))
+    for width in WIDTHS:
+        large = compared.groupBy("group").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > TOGETHER).select("group")
+        pieces = _saved(_cut_into_pieces(compared.join(large, "group"), width), "pieces")
+        whole = whole.unionByName(_equal_pieces(pieces))
+        compared = compared.join(large, "group", "left_anti").unionByName(_distinct_pieces(pieces))
+    compared = compared.select("group", "gram", "around", "at", "content").repartition("group")
+    repeated = whole.unionByName(compared.mapInArrow(_repeated_stretches, "gram long, around long, first int, last int"))
     repeated = repeated.withColumnsRenamed({"first": "from", "last": "to"})
     return (
         found.join(repeated, ["gram", "around"])
@@ -166,16 +180,40 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     )
 
 
-def _one_by_one(compared: DataFrame) -> DataFrame:
-    """The same for anchors with very many surroundings: stretches are counted by their fingerprints."""
+def _cut_into_pieces(compared: DataFrame, width: int) -> DataFrame:
+    """Pieces whose stretches begin at ``width`` neighbouring places, grouped by the text that all of these share.
+
+    ``at`` is where a piece begins in its surrounding, ``lead`` where its first stretch begins (see :func:`anchors`).
+    """
+    last_lead = F.col("lead") + F.octet_length("content") - LENGTH
+    place = F.explode(F.sequence(F.floor(F.col("lead") / width), F.floor(last_lead / width))).alias("place")
+    cut = compared.select("*", last_lead.alias("last_lead"), place)
+    first, last = F.greatest("lead", F.col("place") * width), F.least("last_lead", F.col("place") * width + width - 1)
+    cut = cut.select("*", first.cast("int").alias("from"), last.cast("int").alias("to"))
+    inside = F.substring("content", F.col("from") - F.col("lead") + 1, F.col("to") - F.col("from") + LENGTH)
+    shared = F.substring("content", (F.col("place") * width + width - F.col("lead")).cast("int"), F.lit(LENGTH + 1 - width))
+    return cut.select(
+        "gram",
+        "around",
+        (F.col("at") + F.col("from") - F.col("lead")).alias("at"),
+        F.col("from").alias("lead"),
+        F.xxhash64("group", "place", shared).alias("group"),
+        F.xxhash64(inside).alias("piece"),
+        inside.alias("content"),
+    )
+
+
+def _equal_pieces(pieces: DataFrame) -> DataFrame:
+    """Pieces found more than once repeat each other whole."""
+    again = pieces.groupBy("group", "piece").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    last = F.col("at") + F.octet_length("content") - LENGTH
+    return pieces.join(again, ["group", "piece"], "left_semi").select("gram", "around", F.col("at").alias("first"), last.alias("last"))
 
-    def of(column: pa.Array) -> pa.Array:
-        keys, counts = _fingerprints(column)
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), pa.array(keys.view(np.int64)))
 
-    keys = compared.select("gram", "around", F.posexplode(F.arrow_udf(of, "array<long>")("content")).alias("at", "stretch"))
-    again = keys.groupBy("stretch").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return keys.join(again, "stretch").select("gram", "around", F.col("at").alias("first"), F.col("at").alias("last"))
+def _distinct_pieces(pieces: DataFrame) -> DataFrame:
+    """One of each group's equal pieces, to be compared with the others."""
+    one = F.min(F.struct("gram", "around", "at", "lead", "content")).alias("one")
+    return pieces.groupBy("group", "piece").agg(one).select("one.*", "group")
 
 
 def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
