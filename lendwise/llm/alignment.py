@@ -136,10 +136,6 @@ class Aligner:
         return Aligned(np.diff(at, axis=0, prepend=0), "".join([self._texts[i] for i in texts.tolist()]), ends, links)
 
 
-def word_hash(word: str) -> int:
-    return xxhash.xxh64_intdigest(word.encode())
-
-
 def _byte_letters() -> dict[str, int]:
     """The letter that byte-level vocabularies write for each byte: printable Latin-1 as it is, others from U+0100 on."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

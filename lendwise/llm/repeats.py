@@ -165,7 +165,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     compared = docs.join(compared, "key").select("text", F.explode("a").alias("a")).select("a.gram", "a.around", F.lit(0).alias("at"), "a.lead", F.col("a.gram").alias("group"), content.alias("content"))
     compared = _saved(compared, "compared")
     for width in WIDTHS:
-        large = compared.groupBy("group").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > TOGETHER).select("group")
+        large = compared.groupBy("group").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > TOGETHER)
+        # Once written, the list has a known size: if it is small, no contents are shuffled to be told apart.
+        large = _saved(large.select("group"), "large-groups")
         pieces = _saved(_cut_into_pieces(compared.join(large, "group"), width), "pieces")
         whole = whole.unionByName(_equal_pieces(pieces))
         compared = compared.join(large, "group", "left_anti").unionByName(_distinct_pieces(pieces))
