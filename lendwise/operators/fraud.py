@@ -8,11 +8,11 @@ Indicators (all over the shop's scored orders of the last twelve business months
 * fqz4 - great-circle km from shop to delivery point; flags below 0.1 or above 5.
 * fqz5 - amount / the shop's mean that day; flags from 2.45 in peak hours, 2.55 otherwise.
 
-Plan shape.  The orders are read twice.  The first pass counts and sums them by
-(shop, day, customer), combined before the shuffle, and writes that small table.
-Day, quarter and shop totals all come from it; the last two are windows over a
-shop's days, at most a year of rows.  The second pass joins the orders with their
-totals on the finest key, so no task holds a whole shop's orders.
+Plan shape.  The orders are read twice.  The first pass sums them by shop and day,
+combined before the shuffle, and writes that small table; quarter and shop totals
+are windows over a shop's days, at most a year of rows.  The second pass shuffles the orders once, by shop
+and day: a customer's orders of the day are counted there, and the totals joined,
+without moving the orders again.  No task needs a whole shop's orders.
 """
 
 from __future__ import annotations
@@ -97,38 +97,17 @@ def score_orders(
         money_cents(F.col("order_money")).alias("cents"),
     )
 
-    per_key = written(
-        rows.groupBy("shop_id", "order_date", "custom_id").agg(F.count(F.lit(1)).alias("key_n"), F.sum("cents").alias("key_c")),
-        "order-counts",
-    )
-    per_day = per_key.groupBy("shop_id", "order_date").agg(F.sum("key_n").alias("day_n"), F.sum("key_c").alias("day_c"))
+    day = ["shop_id", "order_date"]
+    per_day = written(rows.groupBy(*day).agg(F.count(F.lit(1)).alias("day_n"), F.sum("cents").alias("day_c")), "order-counts")
     per_day = per_day.withColumns({"quarter_start": F.trunc("order_date", "quarter"), "weekday": F.dayofweek("order_date")})
     shop = Window.partitionBy("shop_id")
     same_weekday = Window.partitionBy("shop_id", "quarter_start", "weekday")
     day_stats = per_day.withColumns(
         {"shop_n": F.sum("day_n").over(shop), "shop_c": F.sum("day_c").over(shop)}
     ).withColumns({"qw_n": F.sum("day_n").over(same_weekday), "qw_c": F.sum("day_c").over(same_weekday)})
-    day_stats = day_stats.join(locations.select("shop_id", "shop_lng", "shop_lat"), "shop_id")
-    key_stats = per_key.join(day_stats, ["shop_id", "order_date"]).select(
-        F.col("shop_id").alias("k_shop"),
-        F.col("order_date").alias("k_date"),
-        F.col("custom_id").alias("k_cust"),
-        "key_n",
-        "day_n",
-        "day_c",
-        "qw_n",
-        "qw_c",
-        "shop_n",
-        "shop_c",
-        "shop_lng",
-        "shop_lat",
-    )
-    joined = rows.join(
-        key_stats,
-        (F.col("shop_id") == F.col("k_shop"))
-        & (F.col("order_date") == F.col("k_date"))
-        & F.col("custom_id").eqNullSafe(F.col("k_cust")),
-    )
+    day_stats = day_stats.drop("quarter_start", "weekday").join(locations.select("shop_id", "shop_lng", "shop_lat"), "shop_id")
+    by_customer = Window.partitionBy(*day, "custom_id")
+    joined = rows.repartition(*day).withColumn("key_n", F.count(F.lit(1)).over(by_customer)).join(day_stats, day)
 
     lat, lng = point_numbers(F.col("lng_lat"))
     # Products of cents and row counts can exceed 64 bits.

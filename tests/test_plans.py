@@ -58,3 +58,10 @@ def test_fraud_scoring_reads_the_orders_twice(spark, small_tables):
     scans = re.findall(r"FileScan parquet [^\n]*?(typed-orders|order-counts|shop_locations)", plan)
     assert scans.count("typed-orders") == 1
     assert set(scans) == {"typed-orders", "order-counts", "shop_locations"}
+
+
+def test_fraud_scoring_writes_counts_by_shop_and_day_only(spark, small_tables):
+    """Counts by customer are nearly as many as the orders."""
+    plan = _plan(_frames(spark, small_tables)["faked_info"])
+    schemas = re.findall(r"order-counts-.*?ReadSchema: (struct<[^>]*>)", plan, re.DOTALL)
+    assert schemas and not any("custom_id" in s for s in schemas)
