@@ -84,3 +84,15 @@ def test_reading_a_missing_report_fails(spark, tmp_path):
     store = ReportStore(spark, str(tmp_path / "empty"))
     with pytest.raises(FileNotFoundError):
         store.read(AS_OF, "credit")
+
+
+def test_order_verdicts_are_stored_compressed(spark, tmp_path):
+    store = ReportStore(spark, str(tmp_path))
+    made_up = ["'o1'" if n == "order_id" else f"cast(null as {t})" for n, t in FAKED_INFO]
+    store.write(spark.range(1).selectExpr(*[f"{value} as {n}" for value, (n, _) in zip(made_up, FAKED_INFO)]), AS_OF, "faked_info")
+    assert list(Path(store.path(AS_OF, "faked_info")).glob("part-*.gz"))
+    assert store.row_count(AS_OF, "faked_info") == 1
+
+
+def test_scored_orders_of_other_run_dates_are_not_kept_beside_their_report(spark, small_tables):
+    assert jobs.runner(spark, small_tables, "once").scored(dt.date(2015, 9, 20)) is None
