@@ -13,7 +13,7 @@ from lendwise.operators.fraud import recent_orders
 from lendwise.operators.prepare import order_calendar, order_coordinates, remap_order_months, select_where
 from lendwise.operators.reports import order_limit
 from lendwise.plans.store import ReportStore
-from lendwise.sources.orders import read_orders
+from lendwise.sources.orders import read_orders, typed_export
 
 
 def typed(spark, *rows: dict):
@@ -89,3 +89,9 @@ def test_saved_access_decisions_come_back_typed(spark, tmp_path):
     store.write(report.withColumn("more", F.lit(1)), "2015-10-20", "access_info")
     back = store.read("2015-10-20", "access_info")
     assert [tuple(r) for r in back.collect()] == [row] and back.dtypes == report.dtypes
+
+
+def test_typing_the_export_never_holds_its_rows_for_a_sort(spark):
+    days = ["2015-10-03", "2015-10-01", "2015-10-02"]
+    export = typed_export(raw_frame(spark, [order_row(order_date=d) for d in days]).coalesce(1))
+    assert [str(r.order_date) for r in export.collect()] == days
