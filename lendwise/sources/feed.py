@@ -34,6 +34,11 @@ def _typed_feed(lines: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Every feed line with ``arrived_at``, its text, its typed order fields and ``reason`` (NULL when accepted)."""
+    return _typed_feed(lines).select("source_file", "line_no", F.col("__arrived").alias("arrived_at"), "line", *ORDER_COLUMNS, "reason")
+
+
 def write_order_feed(lines: DataFrame, path: str) -> None:
     """Append every line to the table at ``path`` in one pass: orders under ``outcome=order``, the rest with reasons."""
     typed = _typed_feed(lines).withColumn("outcome", F.when(F.col("reason").isNull(), "order").otherwise("reject"))
@@ -50,11 +55,7 @@ def ingest_order_feed(lines: DataFrame) -> DataFrame:
 
 def ingest_with_arrival(lines: DataFrame) -> DataFrame:
     """Accepted feed lines typed as orders, keeping ``arrived_at`` and the raw ``line``."""
-    return (
-        _typed_feed(lines)
-        .where(F.col("reason").isNull())
-        .select("source_file", "line_no", F.col("__arrived").alias("arrived_at"), "line", *ORDER_COLUMNS)
-    )
+    return typed_lines(lines).where(F.col("reason").isNull()).drop("reason")
 
 
 def feed_line_rejects(lines: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from lendwise.functions.parse import exact_ratio, money_cents
 from lendwise.policy import DOCUMENTED, Policy
 from lendwise.schemas import ORDER_COLUMNS
-from lendwise.sources.feed import feed_verdicts, first_copies, ingest_with_arrival
+from lendwise.sources.feed import first_copies, typed_lines
 
 FEED_SCHEMA = "source_file string, line_no bigint, arrived_at timestamp_ntz, line string"
 ORDER_TYPES = {"order_date": "date", "order_money": "decimal(18,2)", "place_order_time": "timestamp_ntz"}
@@ -103,15 +103,15 @@ class FeedStream:
         df.write.mode("overwrite").parquet(f"{self.path(name)}/epoch={epoch}")
 
     def _process(self, batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
+        # Parsing costs most, and every output needs it.
+        typed = typed_lines(batch).persist()
         try:
-            self._process_batch(batch, epoch)
+            self._process_batch(typed, epoch)
         finally:
-            batch.unpersist()
+            typed.unpersist()
 
-    def _process_batch(self, batch: DataFrame, epoch: int) -> None:
-        verdicts = feed_verdicts(batch)
-        rejects = verdicts.where(F.col("reason").isNotNull())
+    def _process_batch(self, typed: DataFrame, epoch: int) -> None:
+        rejects = typed.where(F.col("reason").isNotNull()).select("source_file", "line_no", "arrived_at", "line", "reason")
         self._write(rejects, "rejects", epoch)
         self._write(
             rejects.groupBy(F.to_date("arrived_at").alias("arrival_date"), "reason").agg(F.count(F.lit(1)).alias("lines")),
@@ -119,7 +119,7 @@ class FeedStream:
             epoch,
         )
 
-        accepted = ingest_with_arrival(batch)
+        accepted = typed.where(F.col("reason").isNull()).drop("reason")
         # Equal lines have equal order dates, so only the stored orders of these days matter to the batch.
         days = [row.order_date for row in accepted.select("order_date").distinct().collect()]
         firsts = first_copies(accepted.select("line", "arrived_at", "source_file", "line_no"))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from lendwise.sources import feed
 from lendwise.sources.delimited import read_delimited
 from lendwise.sources.feed import late_feed_lines, write_order_feed
+from lendwise.streaming.feed_stream import FeedStream
 
 GOOD = "2015/10/31\t20151031000000001\t7\t小馆\t1\t王\t2\t16.5\t0\t2015/10/31 20:00\t\t\t[30.1,120.1]"
 
@@ -40,3 +42,13 @@ def test_delay_ignores_clock_changes(spark):
         assert late.delay_hours == 36.5
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_stream_parses_each_batch_once(spark, tmp_path, monkeypatch):
+    parsed = []
+    parse = feed.type_order_fields
+    monkeypatch.setattr(feed, "type_order_fields", lambda *args, **kwargs: parsed.append(1) or parse(*args, **kwargs))
+    _lines(spark, GOOD, "short").write.parquet(str(tmp_path / "landing"))
+    stream = FeedStream(spark, str(tmp_path / "out"))
+    stream.run_available(str(tmp_path / "landing"))
+    assert (stream.read_orders().count(), stream.read_rejects().count(), len(parsed)) == (1, 1, 1)
