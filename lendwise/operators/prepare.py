@@ -84,8 +84,11 @@ def remap_order_months(orders: DataFrame, remaps: DataFrame) -> DataFrame:
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
-    """Typed orders with exact repeats removed (all columns compared, NULLs equal)."""
-    return orders.distinct()
+    """Typed orders with exact repeats removed (all columns compared, NULLs equal).
+
+    Few orders repeat, so collecting distinct rows before the shuffle would only hold a task's whole input in memory.
+    """
+    return orders.repartition(*orders.columns).distinct()
 
 
 def duplicate_order_ids(raw: DataFrame) -> DataFrame:

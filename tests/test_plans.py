@@ -65,3 +65,8 @@ def test_fraud_scoring_writes_counts_by_shop_and_day_only(spark, small_tables):
     plan = _plan(_frames(spark, small_tables)["faked_info"])
     schemas = re.findall(r"order-counts-.*?ReadSchema: (struct<[^>]*>)", plan, re.DOTALL)
     assert schemas and not any("custom_id" in s for s in schemas)
+
+
+def test_distinct_orders_aggregates_after_the_shuffle(spark, small_tables):
+    plan = _plan(jobs.distinct_orders(spark, small_tables))
+    assert "Aggregate" not in plan[plan.rindex("Exchange") :]
