@@ -10,6 +10,8 @@ two customers in common always do.  A company account that orders everywhere thu
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,18 +46,31 @@ def customer_groups(orders: DataFrame, min_shops: int = MIN_SHOPS) -> DataFrame:
 
 
 def _shared(sets: DataFrame, baskets: DataFrame, allowed: Column) -> DataFrame:
-    """(group): each distinct intersection, of two customers or more, of a set and a basket; both have rows (basket, customer)."""
-    last = F.max("customer").over(Window.partitionBy("basket"))
+    """(group): each distinct intersection, of two customers or more, of a set and a basket; both have rows (basket, customer).
 
-    def keys(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("last", last).where(F.col("customer") < F.col("last")).select("basket", "customer")
+    The customers by whom a set and a basket are matched are what they have in common, but for the busiest of either
+    one.  Only the less busy of those two can be in both, so one lookup for each pair completes it, however large they are.
+    """
+    last = F.max("customer").over(Window.partitionBy("basket"))
 
-    sets = sets.withColumnRenamed("basket", "set")
-    pairs = keys(sets.withColumnRenamed("set", "basket")).withColumnRenamed("basket", "set").join(keys(baskets), "customer")
-    pairs = pairs.where(allowed).select("set", "basket").distinct()
-    both = pairs.join(sets, "set").join(baskets, ["basket", "customer"], "left_semi")
-    groups = both.groupBy("set", "basket").agg(F.array_sort(F.collect_list("customer")).alias("group"))
-    return groups.where(F.size("group") > 1).select("group").distinct()
+    def keys(rows: DataFrame, side: str) -> DataFrame:
+        rows = rows.withColumn("last", last).where(F.col("customer") < F.col("last"))
+        return rows.select(F.col("basket").alias(side), "customer", F.col("last").alias(f"{side}_last"))
+
+    matched = keys(sets, "set").join(keys(baskets, "basket"), "customer").where(allowed).groupBy("set", "basket")
+    pairs = matched.agg(F.collect_list("customer").alias("group"), *[F.min(c).alias(c) for c in ("set_last", "basket_last")])
+    pairs = written(pairs, "pairs")
+    set_last, basket_last, found = F.col("set_last"), F.col("basket_last"), F.lit(True).alias("found")
+    in_baskets = baskets.select("basket", F.col("customer").alias("set_last"), found)
+    in_sets = sets.select(F.col("basket").alias("set"), F.col("customer").alias("basket_last"), found)
+    completed = [
+        pairs.where(set_last == basket_last).select("group", "set_last", found),
+        pairs.where(set_last < basket_last).join(in_baskets, ["basket", "set_last"], "left").select("group", "set_last", "found"),
+        pairs.where(set_last > basket_last).join(in_sets, ["set", "basket_last"], "left").select("group", "basket_last", "found"),
+    ]
+    both = reduce(DataFrame.union, completed).toDF("group", "last", "found")
+    group = F.when(F.col("found"), F.array_append("group", F.col("last"))).otherwise(F.col("group"))
+    return both.select(F.array_sort(group).alias("group")).where(F.size("group") > 1).distinct()
 
 
 def _meetings(groups: DataFrame, baskets: DataFrame) -> DataFrame:

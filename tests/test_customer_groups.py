@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from itertools import combinations
 
 import pytest
 
+from lendwise.operators import customer_groups as operator
 from lendwise.operators.customer_groups import customer_groups
 
 
@@ -41,3 +43,14 @@ def test_regulars_of_one_shop_are_no_group(spark):
     assert customer_groups(orders).count() == 0 and customer_groups(orders.limit(0)).count() == 0
     with pytest.raises(ValueError):
         customer_groups(orders, 1)
+
+
+def test_matched_baskets_are_not_listed_whole(spark, monkeypatch):
+    """A busy shop's baskets match many others; each match costs one lookup, not a row for every customer."""
+    plans, write = [], operator.written
+    monkeypatch.setattr(operator, "written", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, name))
+    rows = [(s, dt.date(2015, 5, 1), c) for s in "st" for c in "abc"]
+    got = customer_groups(spark.createDataFrame(rows, "shop_id string, order_date date, custom_id string"))
+    assert [tuple(r) for r in got.collect()] == [(["a", "b", "c"], 2, 2)]
+    joins = re.findall(r"Join \[([^\]]*)\]", "\n".join(plans))
+    assert joins and not [keys for keys in joins if re.fullmatch(r"(set|basket)#\d+", keys)]
