@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.llm import bpe, mixing, secrets, simhash, toxicity
+from lendwise.llm.row_choice import take_rows
 from lendwise.session import new_work_dir, written
 
 
@@ -40,8 +41,9 @@ def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents as often as the mix of their sources takes them; only numbers and sizes take part in the mixing."""
     rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered-texts")
     sizes = rows.select("row", "doc.doc_id", "doc.source", mixing.word_count(F.col("doc.text")).alias("size"))
-    copies = written(mixing.mix_sources(written(sizes, "text-sizes")).where("copies > 0").select("row", "copies"), "text-copies")
-    return rows.join(copies, "row").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
+    copies = mixing.mix_sources(written(sizes, "text-sizes")).select("row", "copies")
+    taken = take_rows(rows, copies, mixing.MOST_COPIES)
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

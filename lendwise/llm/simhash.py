@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendwise.llm.row_choice import take_rows
 from lendwise.llm.text_arrays import WORD
 from lendwise.operators.components import connected_components
 from lendwise.session import shared_dir, written
@@ -145,15 +146,14 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
     """The rows of ``docs`` of which one stays for each group of linked texts: that of the smallest id.
 
     Among texts of one id the smallest hash decides, and of equal rows one stays.  The rows are written
-    once with a number of their own; only these numbers take part in the decision, so no text is shuffled
-    as long as the list of those that stay is small enough to be sent to every task.
+    once with a number of their own; only these numbers take part in the decision, so no text is shuffled.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
     rows = written(rows, "numbered-texts")
     key = F.struct(F.col("doc")[doc_id].alias("id"), F.xxhash64(F.col("doc")[text]).alias("content"), "row")
     groups = near_duplicates(rows.select(key.alias("doc_id"), F.col("doc")[text].alias("text")), shingle=shingle, distance=distance)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.row")
-    return rows.join(written(kept, "kept-texts"), "row", "left_semi").select("doc.*")
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.row", F.lit(1).alias("copies"))
+    return take_rows(rows, kept).select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
