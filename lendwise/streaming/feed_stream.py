@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from lendwise.functions.parse import exact_ratio, money_cents
 from lendwise.policy import DOCUMENTED, Policy
 from lendwise.schemas import ORDER_COLUMNS
-from lendwise.sources.feed import first_copies, typed_lines
+from lendwise.sources.feed import typed_lines
 
 FEED_SCHEMA = "source_file string, line_no bigint, arrived_at timestamp_ntz, line string"
 ORDER_TYPES = {"order_date": "date", "order_money": "decimal(18,2)", "place_order_time": "timestamp_ntz"}
@@ -49,6 +49,19 @@ def line_key(line):
     return F.sha2(line, 256)
 
 
+def first_landed(accepted: DataFrame) -> DataFrame:
+    """The earliest-landed copy of each line, with ``line_key`` in place of its text.
+
+    Copies are ordered as in :func:`lendwise.sources.feed.first_copies`.  The orders move once, to their
+    line's key, where the lines of earlier batches can be looked up too.  Spark drops later copies before
+    the shuffle, so a line redelivered many times doesn't fill one task.
+    """
+    landing = ["arrived_at", "source_file", "line_no"]
+    keyed = accepted.withColumn("line_key", line_key(F.col("line"))).drop("line")
+    ranked = keyed.withColumn("__rank", F.rank().over(Window.partitionBy("line_key").orderBy(*landing)))
+    return ranked.where("__rank = 1").drop("__rank").dropna(subset=landing)
+
+
 def spike_alerts(orders: DataFrame, policy: Policy = DOCUMENTED) -> DataFrame:
     """Orders far above their shop's mean of that day (same-day ratio rule).
 
@@ -122,14 +135,11 @@ class FeedStream:
         accepted = typed.where(F.col("reason").isNull()).drop("reason")
         # Equal lines have equal order dates, so only the stored orders of these days matter to the batch.
         days = [row.order_date for row in accepted.select("order_date").distinct().collect()]
-        firsts = first_copies(accepted.select("line", "arrived_at", "source_file", "line_no"))
-        new = accepted.join(firsts, ["line", "arrived_at", "source_file", "line_no"], "left_semi").withColumn(
-            "line_key", line_key(F.col("line"))
-        )
+        new = first_landed(accepted)
         if epoch > 0:
             earlier = self._orders().where((F.col("epoch") < epoch) & F.col("order_date").isin(days))
             new = new.join(earlier.select("line_key"), "line_key", "left_anti")
-        new = new.drop("line").hint("rebalance", "order_date")
+        new = new.hint("rebalance", "order_date")
         new.write.mode("overwrite").partitionBy("order_date").parquet(f"{self.path('orders')}/epoch={epoch}")
         stored = self._orders().where((F.col("epoch") <= epoch) & F.col("order_date").isin(days))
         fresh = stored.where(F.col("epoch") == epoch)

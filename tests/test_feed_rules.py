@@ -7,7 +7,7 @@ import datetime as dt
 from lendwise.sources import feed
 from lendwise.sources.delimited import read_delimited
 from lendwise.sources.feed import late_feed_lines, write_order_feed
-from lendwise.streaming.feed_stream import FeedStream
+from lendwise.streaming.feed_stream import FeedStream, first_landed
 
 GOOD = "2015/10/31\t20151031000000001\t7\t小馆\t1\t王\t2\t16.5\t0\t2015/10/31 20:00\t\t\t[30.1,120.1]"
 
@@ -52,3 +52,11 @@ def test_stream_parses_each_batch_once(spark, tmp_path, monkeypatch):
     stream = FeedStream(spark, str(tmp_path / "out"))
     stream.run_available(str(tmp_path / "landing"))
     assert (stream.read_orders().count(), stream.read_rejects().count(), len(parsed)) == (1, 1, 1)
+
+
+def test_first_landed_copies_move_once(spark):
+    rows = [("b", 1, 2, "x"), ("a", 9, 1, "x"), ("a", 9, 1, "x"), ("a", 3, 5, "y"), ("a", 2, 5, "y"), (None, 1, 1, "z"), ("a", 1, 2, "z")]
+    lines = spark.createDataFrame(rows, "source_file string, line_no long, arrived_at int, line string")
+    kept = first_landed(lines)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
+    assert sorted((r.source_file, r.line_no) for r in kept.collect()) == [("a", 2), ("a", 9), ("a", 9)]
