@@ -12,15 +12,17 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from collections.abc import Iterable, Iterator
 from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.llm.pieces import PieceEncoder, ragged
+from lendwise.llm.pieces import BATCH_CHARS, PieceEncoder, ragged, stretches
 
 _NONE = np.iinfo(np.int32).max
 _WORD = 256
@@ -64,7 +66,7 @@ class BytePairCodec:
     def __init__(self, vocabulary: bytes):
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
         self._size = max(ranks.values()) + 1
-        self._bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self._bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         tokens = dict.fromkeys(range(self._size), b"") | {r: t for t, r in ranks.items()}
         self._lengths = np.array([len(tokens[r]) for r in range(self._size)])
         self._text = np.frombuffer(b"".join(tokens[r] for r in range(self._size)), np.uint8)
@@ -78,7 +80,7 @@ class BytePairCodec:
         self._merged = np.array([pairs[k] for k in self._pairs.tolist()], np.int32)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys = left * (self._size + 1) + right
+        keys = left.astype(np.int64) * (self._size + 1) + right
         at = np.minimum(np.searchsorted(self._pairs, keys), len(self._pairs) - 1)
         return np.where(self._pairs[at] == keys, self._merged[at], _NONE)
 
@@ -88,13 +90,13 @@ class BytePairCodec:
         ends = np.cumsum(lengths)
         n = int(lengths.sum())
         # Position n is a stop before and after every piece; no pair holds its token.
-        token = np.append(self._bytes[np.frombuffer(b"".join(pieces), np.uint8)], self._size)
-        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        token = np.append(self._bytes[np.frombuffer(b"".join(pieces), np.uint8)], np.int32(self._size))
+        after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
         after[ends[lengths > 0] - 1], before[(ends - lengths)[lengths > 0]] = n, n
         after[n] = before[n] = n
         rank = self._rank(token, token[after])
         queue = RankQueue(self._size)
-        queue.add(np.arange(n), rank[:n])
+        queue.add(np.arange(n, dtype=np.int32), rank[:n])
         while (found := queue.pop()) is not None:
             r, at = found
             at = np.unique(at[rank[at] == r])
@@ -138,14 +140,20 @@ def read_vocabulary(path: str | None = None) -> bytes:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes()
 
 
+def _id_lists(batches: Iterable[pa.Array], vocabulary: bytes) -> Iterator[pa.Array]:
+    """The ids of all texts, some texts at a time, so that nobody holds those of a whole batch."""
+    encoder = _codec(vocabulary)[1]
+    for texts in batches:
+        for first, last in stretches(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), BATCH_CHARS):
+            for ids, offsets in encoder([t or "" for t in texts[first:last].to_pylist()]):
+                yield pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.astype(np.int32)))
+
+
 def encode_text(text: Column, vocabulary: bytes) -> Column:
     """The ids of a whole text; null and empty texts have none."""
 
-    def of(texts: pa.Array) -> pa.Array:
-        parts = [(ids, np.diff(offsets)) for ids, offsets in _codec(vocabulary)[1]([t or "" for t in texts.to_pylist()])]
-        ids = np.concatenate([p[0] for p in parts] or [np.zeros(0)]).astype(np.int32)
-        ends = np.concatenate([[0], *(p[1] for p in parts)]).cumsum().astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _id_lists(batches, vocabulary)
 
     return F.arrow_udf(of, "array<int>")(text)
 

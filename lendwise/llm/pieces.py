@@ -12,7 +12,7 @@ from functools import cache
 import numpy as np
 import regex
 
-from lendwise.llm.text_arrays import RollingHash
+from lendwise.llm.text_arrays import RollingHash, found
 
 #: The pattern whose matches :func:`piece_bounds` returns.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -77,11 +77,26 @@ def stretches(sizes, most: int) -> Iterable[tuple[int, int]]:
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece; ``encode`` turns distinct pieces into ids, each as little-endian bytes."""
+    """Encodes texts piece by piece; ``encode`` turns distinct pieces into ids, each as little-endian bytes.
+
+    Known pieces are kept in three arrays, which take about a tenth of the memory of Python objects.
+    """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
         self._encode = encode
-        self._known: dict[int, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        #: Hashes of known pieces in ascending order, how many ids each has, and all these ids.
+        self._keys, self._lengths, self._ids = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, "<u4")
+
+    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
+        encoded = list(self._encode(pieces))
+        lengths = np.concatenate([self._lengths, np.fromiter(map(len, encoded), np.int32, len(encoded)) // 4])
+        ids = np.concatenate([self._ids, np.frombuffer(b"".join(encoded), "<u4")])
+        keys = np.concatenate([self._keys, keys])
+        order = np.argsort(keys, kind="stable")
+        self._keys, self._lengths, self._ids = keys[order], lengths[order], ragged(ids, lengths, order)
 
     def __call__(self, texts: list[str]) -> Iterable[tuple[np.ndarray, np.ndarray]]:
         """(ids, offsets) for consecutive stretches of ``texts``."""
@@ -89,23 +104,22 @@ class PieceEncoder:
             yield from self._batch(texts[first:last])
 
     def _batch(self, texts: list[str]) -> Iterable[tuple[np.ndarray, np.ndarray]]:
-        known, chunks, new = self._known, [], {}
-        if len(known) > REMEMBERED:
-            known.clear()
+        chunks, new, pieces = [], np.zeros(0, np.uint64), []
+        if len(self._keys) > REMEMBERED:
+            self._forget()
         for first, last in stretches([len(t) for t in texts], CHUNK_CHARS):
             joined = "\n".join(texts[first:last]) + "\n"
             points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
             ends = np.cumsum([len(t) + 1 for t in texts[first:last]]) - 1
             starts, stops = piece_bounds(points, ends)
             keys, where, which = np.unique(RollingHash(points)(starts, stops), return_index=True, return_inverse=True)
-            unknown = np.fromiter((k not in known for k in keys.tolist()), bool, len(keys))
+            unknown = ~found(keys, self._keys) & ~found(keys, np.sort(new))
             where = where[unknown]
-            for key, s, e in zip(keys[unknown].tolist(), starts[where].tolist(), stops[where].tolist(), strict=True):
-                new[key] = joined[s:e]
+            new = np.concatenate([new, keys[unknown]])
+            pieces += [joined[s:e] for s, e in zip(starts[where].tolist(), stops[where].tolist(), strict=True)]
             chunks.append((keys, which.astype(np.int32), np.searchsorted(starts, np.concatenate([[0], ends]))))
-        known.update(zip(new, self._encode(list(new.values())), strict=True))
+        self._learn(new, pieces)
+        del pieces
         for keys, which, offsets in chunks:
-            encoded = [known[k] for k in keys.tolist()]
-            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-            ids = ragged(np.frombuffer(b"".join(encoded), "<u4"), lengths, which)
-            yield ids, np.concatenate([[0], np.cumsum(lengths[which])])[offsets]
+            chosen = np.searchsorted(self._keys, keys)[which]
+            yield ragged(self._ids, self._lengths, chosen), np.concatenate([[0], np.cumsum(self._lengths[chosen])])[offsets]
