@@ -1,7 +1,8 @@
 """Aligning the tokens of two tokenizers that cut the same text differently.
 
-Both tokenizers report spans, which serve as coarse cuts.  Where a span isn't as long as its token's own
-bytes (parts of a character, bytes that stand in for one) the cut is moved by the length of those bytes.
+A token ends where the bytes of all tokens up to it end.  If these bytes don't add up to the text, the spans
+that the tokenizers report serve as coarse cuts.  Where a span isn't as long as its token's own bytes (parts of
+a character, bytes that stand in for one) the cut is moved by the length of those bytes.
 Places where tokens of both end together cut a text into groups; two tokens are linked if they share bytes.
 
 No token of either tokenizer goes on beyond a blank that follows other text.  Texts are therefore taken
@@ -103,20 +104,34 @@ class Aligner:
             np.concatenate([np.zeros(0, np.int64), *(x.links for x in parts)]),
         )
 
-    def _align(self, words: list[str]) -> Aligned:
-        text, sizes = "".join(words), [len(w.encode()) for w in words]
-        word_ends = np.cumsum(sizes)
+    def _a_tokens(self, text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and where each token ends, in bytes; spans are asked for only if the tokens' own bytes don't add up."""
+        a = np.array(self._a.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
+        ends = np.cumsum(self._a_lengths[a])
+        if ends[-1] == size:
+            return a, ends
         found = self._a.encode(text, add_special_tokens=False)
-        a, spans = np.array(found.ids, np.int64), np.fromiter(chain.from_iterable(found.offsets), np.int64).reshape(-1, 2)
-        if word_ends[-1] != len(text):
-            data = np.frombuffer(text.encode(), np.uint8)
-            spans = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))[spans]
-        a_ends = _byte_ends(*spans.T, self._a_lengths[a])
+        spans = np.fromiter(chain.from_iterable(found.offsets), np.int64).reshape(-1, 2)
+        data = np.frombuffer(text.encode(), np.uint8)
+        spans = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))[spans]
+        return a, _byte_ends(*spans.T, self._a_lengths[a])
+
+    def _b_tokens(self, text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
         # A letter in front keeps the blank of the first word as it is within a text.
-        found = self._b.encode(b"a" + text.encode(), return_type="offset_mapping", return_bytes=True)
-        b = np.array(found["ids"], np.int64)[1:]
+        data = b"a" + text.encode()
+        b = np.array(self._b.encode(data, out_type=int), np.int64)[1:]
+        ends = np.cumsum(self._b_lengths[b])
+        if ends[-1] == size:
+            return b, ends
+        found = self._b.encode(data, return_type="offset_mapping", return_bytes=True)
         spans = np.fromiter(chain.from_iterable(found["offsets"]), np.int64).reshape(-1, 2)[1:] - 1
-        b_ends = _byte_ends(*spans.T, self._b_lengths[b])
+        return b, _byte_ends(*spans.T, self._b_lengths[b])
+
+    def _align(self, words: list[str]) -> Aligned:
+        text, sizes = "".join(words), [len(w.encode()) for w in words]
+        word_ends = np.cumsum(sizes)
+        a, a_ends = self._a_tokens(text, word_ends[-1])
+        b, b_ends = self._b_tokens(text, word_ends[-1])
 
         cuts = np.concatenate([a_ends, b_ends])
         cuts.sort(kind="stable")
@@ -192,16 +207,21 @@ def _linked_words(batches, files: tuple[bytes, bytes]):
 
 
 class _KnownWords:
-    """What a task remembers of aligned words: hash, the four sizes in one number of 32 bits each, and groups."""
+    """What a worker remembers of aligned words: hash, the four sizes in one number of 32 bits each, and groups.
+
+    Words not met again for a while are forgotten, so common words stay known from one task to the next.
+    """
 
     def __init__(self, aligner: Aligner):
-        self._aligner, self._known = aligner, {}
+        self._aligner, self._known, self._before = aligner, {}, {}
 
     def __call__(self, texts: list[str | None]) -> list[list[tuple[int, int, str]]]:
         if len(self._known) > _REMEMBERED:
-            self._known.clear()
+            self._known, self._before = {}, self._known
         words = [self._aligner.split(t) for t in texts]
         new = [w for w in dict.fromkeys(chain.from_iterable(words)) if w not in self._known]
+        self._known.update([(w, self._before[w]) for w in new if w in self._before])
+        new = [w for w in new if w not in self._before]
         if new:
             aligned = self._aligner.align(new)
             sizes = [a | b << 32 | g << 64 | k << 96 for a, b, g, k in aligned.sizes.tolist()]

@@ -94,6 +94,18 @@ def test_alignment_matches_whole_texts(docs):
     assert alignment.align_texts(docs.limit(0), "text", *files).count() == 0
 
 
+def test_common_words_stay_known(monkeypatch):
+    files = tuple(Path(os.environ["TOKENIZER_DIR"], name).read_bytes() for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligner, aligned = alignment._aligner(*files), []
+    monkeypatch.setattr(alignment, "_REMEMBERED", 3)
+    monkeypatch.setattr(aligner, "align", lambda words: aligned.extend(words) or alignment.Aligner.align(aligner, words))
+    known = alignment._KnownWords(aligner)
+    first = known(["common rare0 scarce0"])[0][0]
+    assert all(known([f"common rare{i} scarce{i}"])[0][0] == first for i in range(1, 9))
+    assert aligned.count(" common") == 1
+    assert len(known._known) + len(known._before) < 12
+
+
 def plain_scores(texts: list[str | None], train: list[bool]) -> list[tuple[float, float]]:
     """(base, score) of each text from dictionaries of contexts."""
     lower = {c: c + 32 for c in range(65, 91)} | {0: 1}
